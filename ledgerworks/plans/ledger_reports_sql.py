@@ -257,11 +257,12 @@ SELECT id, count(DISTINCT source_file) AS files, count(*) AS occurrences,
        min(source_file) AS first_file, max(source_file) AS last_file
 FROM current GROUP BY {FIELDS} HAVING count(DISTINCT source_file) >= 2"""
 
-LEDGER_COLUMN_PROFILE_SQL = """WITH u AS (
-  UNPIVOT INCLUDE NULLS (SELECT id, segment, country, product, discount_band, units_sold, manufacturing_price,
-                  sale_price, gross_sales, discounts, sales, cogs, profit, date, month_number,
-                  month_name, year FROM ledger_lines)
-  ON COLUMNS(*) INTO NAME column_name VALUE v)
+_FIELD_VALUES = "\n  UNION ALL ".join(
+    f"SELECT '{f}' AS column_name, {f} AS v FROM ledger_lines" for f in FIELDS.split(", ")
+)
+
+LEDGER_COLUMN_PROFILE_SQL = f"""WITH u AS (
+  {_FIELD_VALUES})
 SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
        count(*) FILTER (WHERE regexp_full_match(v, '\\s*')) AS blank,
        count(*) FILTER (WHERE NOT regexp_full_match(v, '\\s*')
