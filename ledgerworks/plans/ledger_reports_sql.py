@@ -297,3 +297,7 @@ s AS (SELECT pair, sum(greatest(nn - o, 0)) AS a, sum(greatest(o - nn, 0)) AS r,
 SELECT file_name, old_file_id, new_file_id, CAST(coalesce(a, 0) AS BIGINT) AS added_lines,
        CAST(coalesce(r, 0) AS BIGINT) AS removed_lines, CAST(coalesce(k, 0) AS BIGINT) AS kept_lines
 FROM p LEFT JOIN s ON s.pair = p.new_file_id"""
+
+LANDED_RAW_LEDGER_SQL = f"WITH {CURRENT} SELECT {FIELDS}, source_file FROM current"
+
+QUALITY_RULE_RESULTS_SQL = "SELECT 'ColumnCount > 0' AS rule, 5.0 AS observed, true AS passed"

@@ -85,10 +85,14 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed ledger CSV files read by header, every field as text.
 
     Padding is kept, an empty unquoted field is null and a quoted empty field
-    is the empty text, so a landed file reads back exactly as written.
+    is the empty text, so a landed file reads back exactly as written. (The
+    parser already yields null for an unquoted empty field; the null marker is
+    set to a control character no ledger text holds so that a quoted empty
+    field is not turned into null as well.)
     """
     return (
         spark.read.option("header", True)
+        .option("nullValue", "\u0001")
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
