@@ -360,8 +360,7 @@ def approx_margin_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
-def canonical_name(names: pd.Series) -> pd.Series:
+def canonical_names(names: pd.Series) -> pd.Series:
     """NFC form, trimmed, inner white space collapsed, lower-cased."""
     return names.map(
         lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()).lower()
@@ -380,7 +379,7 @@ def country_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("country").isNotNull())
         .groupBy(F.col("country").alias("variant"))
         .agg(F.count(F.lit(1)).alias("lines"))
-        .withColumn("canonical", canonical_name("variant"))
+        .withColumn("canonical", F.pandas_udf(canonical_names, "string")("variant"))
     )
     w = Window.partitionBy("canonical")
     return (
