@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
+                      aggregated: bool = False) -> None:
     """Parquet split into folders by ``keys``, in that order.
 
-    The rebalance hint lets adaptive execution split a key that holds a large
-    share of the rows over several writers instead of one.
+    For row-level data the rebalance hint lets adaptive execution split a key
+    that holds a large share of the rows over several writers. An aggregate
+    has few rows per key but possibly thousands of folders; it is spread over
+    as many writer tasks as the cluster has cores (an explicit count, which
+    adaptive execution keeps) so folders are written in parallel, each by one
+    task.
     """
-    (df.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys)
-     .option("compression", "snappy").parquet(path))
+    if aggregated:
+        n = df.sparkSession.sparkContext.defaultParallelism
+        df = df.repartition(n, *keys)
+    else:
+        df = df.hint("rebalance", *keys)
+    df.write.mode(mode).partitionBy(*keys).option("compression", "snappy").parquet(path)
 
 
 def write_single_file(df: DataFrame, path: str, mode: str = "overwrite") -> None:
