@@ -500,8 +500,9 @@ def file_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines added, removed and kept between consecutive landings of a file name.
 
     Each landing is the new side of at most one pair and the old side of at
-    most one, so every line multiplicity is routed to its pair and the pair's
-    lines are matched by a single grouping on (pair, line).
+    most one, so every line is tagged with its pair(s) by a broadcast join and
+    the pair's lines are matched by a single grouping on (pair, line), which
+    counts multiplicities map-side.
     """
     pairs = (
         _landing_order(read_table(spark, base_dir, "landed_files"))
@@ -511,14 +512,14 @@ def file_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     roles = broadcast_if_small(
         pairs.select(F.col("new_file_id").alias("file_id"), F.col("new_file_id").alias("pair"),
-                     F.lit("n").alias("role"))
+                     F.lit(0).alias("is_old"))
         .unionByName(pairs.select(F.col("old_file_id").alias("file_id"),
-                                  F.col("new_file_id").alias("pair"), F.lit("o").alias("role")))
+                                  F.col("new_file_id").alias("pair"), F.lit(1).alias("is_old")))
     )
-    mult = _line_multiplicities(read_table(spark, base_dir, "ledger_lines")).join(roles, "file_id")
-    per_line = mult.groupBy("pair", *LEDGER_FIELDS).agg(
-        F.sum(F.when(F.col("role") == "o", F.col("n")).otherwise(0)).alias("o"),
-        F.sum(F.when(F.col("role") == "n", F.col("n")).otherwise(0)).alias("nn"),
+    tagged = read_table(spark, base_dir, "ledger_lines").join(roles, "file_id")
+    per_line = tagged.groupBy("pair", *LEDGER_FIELDS).agg(
+        F.sum("is_old").alias("o"),
+        F.sum(1 - F.col("is_old")).alias("nn"),
     )
     per_pair = per_line.groupBy("pair").agg(
         F.sum(F.greatest(F.col("nn") - F.col("o"), F.lit(0))).alias("added_lines"),

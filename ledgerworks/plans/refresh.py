@@ -83,8 +83,13 @@ def refresh_segment_totals(spark: SparkSession, table: str, current: DataFrame,
     touched = current.join(countries, current["country"] == countries["_c"], "left_semi")
     totals = agg.segment_totals(cleaning.clean_ledger(touched))
     ordered = totals.select("Product", "TotalSales", "TotalProfit", *SEGMENT_PARTITIONS)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    ordered.write.insertInto(table, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous_mode = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous_mode)
     after = {(r["Country"], r["Segment"]) for r in
              spark.table(table).join(countries, F.col("Country") == countries["_c"], "left_semi")
              .select(*SEGMENT_PARTITIONS).distinct().collect()}

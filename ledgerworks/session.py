@@ -15,19 +15,19 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named in ``spark.checkpoint.dir``.
+    """The cluster-wide folder for intermediate tables and job outputs.
 
-    Intermediate tables, checkpoints and job outputs that have no path of
-    their own are written below it, so they survive the loss of an executor.
+    This is the folder named in ``spark.checkpoint.dir``; when a session names
+    none, job outputs go below the session's warehouse folder, which is where
+    its catalog tables live anyway. Files written there survive the loss of an
+    executor.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a folder every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if path:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(path)
+        return path.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerworks_work"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
