@@ -189,3 +189,27 @@ def test_spike_episodes_match_a_plain_scan(spark):
         prev = (ts, v)
     assert [(a.replace(tzinfo=None), b, c) for a, b, c in got] == \
         [(a.replace(tzinfo=None), b, c) for a, b, c in expected]
+
+
+def test_csv_bulk_load_matches_headers_and_fails_on_missing_column(spark):
+    root = _scratch()
+    with open(f"{root}/a.csv", "w") as fh:
+        fh.write("ID,Product,Sales,Date,Extra Column\r\nCP1,Chairs,12.5,03-09-2021,x\r\n"
+                 "CP2,Desks,N/A,31-02-2021,y\r\n")
+    decl_rows = [("id", 1, "ID", "varchar", 20, None, None),
+                 ("product", 2, "Product", "varchar", 100, None, None),
+                 ("sales", 3, "Sales", "decimal", None, 12, 2), ("date", 4, "Date", "date", None, None, None)]
+    decl = staging.typed.read_staging_declaration(spark.createDataFrame(
+        decl_rows, "column_name string, position int, source_header string, data_type string, "
+                   "max_length int, precision int, scale int"))
+    area = staging.StagingTables.fresh(spark, "ledger_tests")
+    rows = staging.load_csv(spark, root, area, decl).collect()
+    assert [(r.id, r.product, str(r.sales), str(r.date)) for r in rows] == \
+        [("CP1", "Chairs", "12.50", "2021-09-03")]
+    assert spark.table(area.name(area.quarantine)).first().id == "CP2"
+    with pytest.raises(ValueError):
+        staging.load_csv(spark, root, staging.StagingTables.fresh(spark, "ledger_tests"), decl,
+                         strict=True)
+    missing = decl + [staging.typed.StagingColumn("cogs", 5, "COGS", "decimal", None, 12, 2)]
+    with pytest.raises(ValueError):
+        staging.load_csv(spark, root, staging.StagingTables.fresh(spark, "ledger_tests"), missing)
