@@ -57,8 +57,14 @@ class AlarmRule:
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One row per ``sample_id``; re-deliveries of a sample are exact copies."""
-    return samples.dropDuplicates(["sample_id"])
+    """One row per delivered sample.
+
+    Re-deliveries of a sample are exact copies of the whole row, so a whole-row
+    ``distinct`` keeps one per ``sample_id``; it runs as a hash aggregate
+    combined map-side, where keeping the other columns of a key-only
+    deduplication would need a sort of all samples.
+    """
+    return samples.distinct()
 
 
 def rule_samples(samples: DataFrame, rules: DataFrame, keep_null_values: bool = False) -> DataFrame:

@@ -12,8 +12,12 @@ from ledgerworks.session import broadcast_if_small
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``record_id``; repeated deliveries of a record are copies."""
-    return records.dropDuplicates(["record_id"])
+    """One row per ``record_id``.
+
+    Repeated deliveries of a record are whole-row copies, so a hash
+    ``distinct`` (combined map-side) keeps one of each.
+    """
+    return records.distinct()
 
 
 def with_policy(records: DataFrame, policies: DataFrame, as_of: dt.datetime) -> DataFrame:

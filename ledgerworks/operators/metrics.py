@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.operators.alarms import distinct_samples
+from ledgerworks.session import broadcast_if_small
 
 DAY_SECONDS = 86_400
 
@@ -29,20 +30,17 @@ def hourly_profile(values: DataFrame) -> DataFrame:
 def daily_growth(values: DataFrame) -> DataFrame:
     """Largest value per series and UTC day, and its change from the day before.
 
-    The day before is matched by a join on the day shifted by one, so a day
-    without values leaves the next day's previous value null.
+    The day before counts only when it is the calendar day just before, so a
+    day without values leaves the next day's previous value null. The window
+    runs over the daily maxima, one row per series and day.
     """
     daily = values.groupBy("resource", "storage_type", F.to_date("ts").alias("day")).agg(
         F.max("value").alias("max_bytes")
     )
-    prev = daily.select(
-        F.col("resource").alias("p_resource"), F.col("storage_type").alias("p_storage_type"),
-        F.date_add("day", 1).alias("p_day"), F.col("max_bytes").alias("previous_max_bytes"),
-    )
-    cond = (daily["resource"].eqNullSafe(prev["p_resource"])
-            & daily["storage_type"].eqNullSafe(prev["p_storage_type"])
-            & (daily["day"] == prev["p_day"]))
-    return daily.join(prev, cond, "left").select(
+    w = Window.partitionBy("resource", "storage_type").orderBy("day")
+    prev = F.when(F.date_add(F.lag("day").over(w), 1) == F.col("day"),
+                  F.lag("max_bytes").over(w))
+    return daily.withColumn("previous_max_bytes", prev).select(
         "resource", "storage_type", "day", "max_bytes", "previous_max_bytes",
         (F.col("max_bytes") - F.col("previous_max_bytes")).alias("growth_bytes"),
     )
@@ -60,7 +58,8 @@ def spike_episodes(values: DataFrame, threshold: float = 80.0, max_gap_seconds:
     within a chunk; each chunk's first sample learns its predecessor from the
     previous chunk's last sample, and episode numbers are offset by the
     starts counted in earlier chunks. Both corrections come from a per-chunk
-    summary that has one row per resource and chunk.
+    summary that has one row per resource and chunk, broadcast to the samples
+    when its size allows.
     """
     series = ["resource"]
     order = [F.col("ts"), F.col("sample_id")]
@@ -73,18 +72,17 @@ def spike_episodes(values: DataFrame, threshold: float = 80.0, max_gap_seconds:
     s = s.withColumns({
         "prev_ts": F.lag("ts").over(in_chunk),
         "prev_high": F.lag("high").over(in_chunk),
+        "is_last": F.lead("ts").over(in_chunk).isNull(),
     })
 
-    chunk_last = s.groupBy(*series, "chunk").agg(
-        F.max(F.struct("ts", "sample_id", "high")).alias("last")
-    )
+    chunk_last = s.where("is_last").select(*series, "chunk", "ts", "high")
     chunk_order = Window.partitionBy(*series).orderBy("chunk")
     carried = chunk_last.select(
         *series, "chunk",
-        F.lag(F.col("last.ts")).over(chunk_order).alias("carry_ts"),
-        F.lag(F.col("last.high")).over(chunk_order).alias("carry_high"),
+        F.lag("ts").over(chunk_order).alias("carry_ts"),
+        F.lag("high").over(chunk_order).alias("carry_high"),
     )
-    s = s.join(carried, [*series, "chunk"], "left").withColumns({
+    s = s.join(broadcast_if_small(carried), [*series, "chunk"], "left").withColumns({
         "prev_ts": F.coalesce("prev_ts", "carry_ts"),
         "prev_high": F.coalesce("prev_high", "carry_high"),
     })
@@ -102,7 +100,7 @@ def spike_episodes(values: DataFrame, threshold: float = 80.0, max_gap_seconds:
         F.coalesce(F.sum("n_starts").over(
             chunk_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
     )
-    s = s.join(offsets, [*series, "chunk"], "left").withColumn(
+    s = s.join(broadcast_if_small(offsets), [*series, "chunk"], "left").withColumn(
         "episode", F.col("offset") + F.col("local_starts")
     )
     return (

@@ -9,8 +9,6 @@ ledger (incomplete lines dropped, exact repeats removed).
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -189,22 +187,17 @@ def country_running_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_growth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-over-month change of sales per country.
 
-    The previous month is the calendar month before, found by joining the
-    monthly aggregate to itself shifted by one month; a month without lines
-    gives no previous value.
+    The previous value is the country's preceding monthly row when it is the
+    calendar month just before; a month without lines gives no previous
+    value. The window runs over the monthly aggregate, bounded by the
+    calendar.
     """
     monthly = _monthly_sales(spark, base_dir).withColumn(
         "idx", F.col("year") * 12 + F.col("month") - 1
     )
-    prev = monthly.select(
-        F.col("country").alias("p_country"), (F.col("idx") + 1).alias("p_idx"),
-        F.col("month_sales").alias("previous_sales"),
-    )
-    joined = monthly.join(
-        prev, (monthly["country"].eqNullSafe(prev["p_country"])) & (monthly["idx"] == prev["p_idx"]),
-        "left",
-    )
-    return joined.select(
+    w = Window.partitionBy("country").orderBy("idx")
+    prev = F.when(F.lag("idx").over(w) == F.col("idx") - 1, F.lag("month_sales").over(w))
+    return monthly.withColumn("previous_sales", prev).select(
         "country", "year", "month", "month_sales", "previous_sales",
         round_ratio(F.col("month_sales") - F.col("previous_sales"), F.col("previous_sales"))
         .alias("growth"),
@@ -360,11 +353,19 @@ def approx_margin_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def canonical_names(names: pd.Series) -> pd.Series:
-    """NFC form, trimmed, inner white space collapsed, lower-cased."""
-    return names.map(
-        lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()).lower()
-    )
+def canonical_name_udf():
+    """Vectorised UDF: NFC form, trimmed, inner white space collapsed, lower-cased.
+
+    The function is built here, not at module level, so it is shipped to the
+    Python workers by value and needs no installed package there.
+    """
+    def canonical(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+        return names.map(
+            lambda s: None if s is None else " ".join(ud.normalize("NFC", s).split()).lower()
+        )
+
+    return F.pandas_udf(canonical, "string")
 
 
 def country_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -379,7 +380,7 @@ def country_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("country").isNotNull())
         .groupBy(F.col("country").alias("variant"))
         .agg(F.count(F.lit(1)).alias("lines"))
-        .withColumn("canonical", F.pandas_udf(canonical_names, "string")("variant"))
+        .withColumn("canonical", canonical_name_udf()("variant"))
     )
     w = Window.partitionBy("canonical")
     return (
@@ -430,7 +431,7 @@ def product_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
         clean.groupBy("product")
         .agg(F.median("_price").alias("_median"))
         .select(F.col("product").alias("m_product"),
-                F.col("_median").cast("decimal(12,3)").alias("median_price"))
+                F.col("_median").try_cast("decimal(12,3)").alias("median_price"))
     )
     joined = clean.join(
         broadcast_if_small(medians), clean["product"].eqNullSafe(medians["m_product"]), "inner"
@@ -438,7 +439,7 @@ def product_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     diff = F.abs(F.col("_price") - F.col("median_price"))
     return (
         joined.where(F.col("_price").isNotNull() & (diff > F.col("median_price") * F.lit(0.5)))
-        .select("id", "product", F.col("_price").cast("decimal(10,2)").alias("sale_price"),
+        .select("id", "product", F.col("_price").try_cast("decimal(10,2)").alias("sale_price"),
                 "median_price", "file_id")
     )
 

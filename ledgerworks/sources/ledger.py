@@ -42,20 +42,26 @@ def latest_landing_ids(lines: DataFrame) -> DataFrame:
     """``file_id`` of each file name's latest line-bearing landing.
 
     Latest means largest ``landed_at``, ties going to the largest ``file_id``.
-    The grouping is combined map-side, so a file holding most lines costs no
-    more than any other.
+    The lines are first reduced to their distinct landings by a hash
+    aggregate combined map-side, so a file holding most lines costs no more
+    than any other; the ordering by (time, id) then runs over one row per
+    landing.
     """
     return (
-        lines.groupBy("source_file")
+        _landings(lines).groupBy("source_file")
         .agg(F.max(F.struct("landed_at", "file_id")).alias("latest"))
         .select(F.col("latest.file_id").alias("file_id"))
     )
 
 
+def _landings(lines: DataFrame) -> DataFrame:
+    return lines.select(*LANDING_COLUMNS).distinct()
+
+
 def first_landing_ids(lines: DataFrame) -> DataFrame:
     """``file_id`` of each file name's first landing (smallest time, then id)."""
     return (
-        lines.groupBy("source_file")
+        _landings(lines).groupBy("source_file")
         .agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
         .select(F.col("first.file_id").alias("file_id"))
     )

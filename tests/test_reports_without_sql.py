@@ -86,7 +86,7 @@ def test_price_outliers_match_pandas_medians(spark, small, duck):
 def test_country_canonical_form_ignores_case_padding_and_normal_form():
     forms = pd.Series(["Côte d'Ivoire", unicodedata.normalize("NFD", "Côte d'Ivoire"),
                        "  CÔTE   D'IVOIRE ", None])
-    got = lr.canonical_names(forms).tolist()
+    got = lr.canonical_name_udf().func(forms).tolist()
     assert got[0] == got[1] == got[2] == "côte d'ivoire" and got[3] is None
 
 
