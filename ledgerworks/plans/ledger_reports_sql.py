@@ -1,4 +1,4 @@
-"""Reference SQL for the ledger reports, written for DuckDB.
+"""DuckDB SQL stating what each ledger report returns.
 
 Each constant states, over the tables ``ledger_lines`` and ``landed_files``,
 what the Spark report of the same name returns; the tests run both and

@@ -17,7 +17,7 @@ from ledgerworks.session import fresh_path, fresh_table_name
 from ledgerworks.sinks.parquet import point_table_at, replace_table_files
 from ledgerworks.sources.ledger import read_table
 
-# Reference time of the retention reports.
+# Point in time the retention reports are computed as of.
 RETENTION_AS_OF = dt.datetime(2024, 3, 20, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 CPU = ("compute", "cpu_utilization")

@@ -1,4 +1,4 @@
-"""Reference SQL for the monitoring reports, written for DuckDB.
+"""DuckDB SQL stating what each monitoring report returns.
 
 Alarm states are stated here with a self-join over each series' periods,
 an independent formulation from the copy-forward aggregation used on Spark.

@@ -1,4 +1,4 @@
-"""Reference SQL for the staging load and its summaries, written for DuckDB.
+"""DuckDB SQL stating what the staging load and its summaries return.
 
 The declared staging columns are spelled out here as the staging_columns
 table declares them: text widths, integer, decimal precisions and the date.

@@ -1,4 +1,4 @@
-"""Row-bag comparison of a Spark result with a DuckDB reference query."""
+"""Row-bag comparison of a Spark result with the rows of a DuckDB query."""
 
 from __future__ import annotations
 
