@@ -61,6 +61,30 @@ def retention_preview(records: DataFrame, policies: DataFrame, as_of: dt.datetim
     )
 
 
+def retention_savings(records: DataFrame, policies: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per log group: stored message bytes the retention run frees and keeps.
+
+    Every stored row counts, repeated deliveries included, because the run
+    deletes rows, not distinct records. Bytes are the UTF-8 length of the
+    message text; ``freed_share`` is freed bytes over all bytes of the group.
+    """
+    size = F.octet_length(F.col("message")).cast("long")
+    out = (
+        with_policy(records, policies, as_of)
+        .groupBy("log_group")
+        .agg(
+            F.first("retention_days", ignorenulls=True).alias("retention_days"),
+            F.count_if(F.col("expired")).alias("expired_rows"),
+            F.coalesce(F.sum(F.when(F.col("expired"), size)), F.lit(0)).alias("freed_bytes"),
+            F.coalesce(F.sum(F.when(~F.col("expired"), size)), F.lit(0)).alias("kept_bytes"),
+        )
+    )
+    total = F.col("freed_bytes") + F.col("kept_bytes")
+    return out.withColumn(
+        "freed_share", F.when(total > 0, F.round(F.col("freed_bytes") / total, 4)).cast("double")
+    )
+
+
 def _level_is(level: str) -> Column:
     return F.upper(F.trim(F.col("level"))) == level
 

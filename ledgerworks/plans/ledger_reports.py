@@ -243,6 +243,42 @@ def segment_rollup_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.rollup_totals(_clean(spark, base_dir))
 
 
+def segment_totals_by_landing_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segment totals split by the month their lines landed, with running totals.
+
+    Each cleaned line (incomplete lines dropped, one of each set of equal
+    lines) belongs to the UTC month of the earliest landing among its current
+    copies. Per country, segment, product and landing month the report gives
+    the sales and profit that month's landings added, and the totals as they
+    stood at the end of that month; the last month's totals are the segment
+    totals. Equal lines are combined with the earliest landing time in one
+    hash aggregate; the running sums are a window over the monthly aggregate,
+    one row per group and month, so a group holding most lines is no larger
+    there than any other.
+    """
+    lines = (
+        cleaning.drop_incomplete(load_current_ledger(spark, base_dir))
+        .groupBy(*LEDGER_FIELDS)
+        .agg(F.min("landed_at").alias("first_landed_at"))
+    )
+    monthly = (
+        lines.groupBy(
+            F.trunc(F.to_date("first_landed_at"), "month").alias("landing_month"),
+            F.col("country").alias("Country"),
+            F.col("segment").alias("Segment"),
+            F.col("product").alias("Product"),
+        )
+        .agg(F.sum(parse_amount("sales")).alias("MonthSales"),
+             F.sum(parse_amount("profit")).alias("MonthProfit"))
+    )
+    w = (Window.partitionBy("Country", "Segment", "Product").orderBy("landing_month")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return monthly.withColumns({
+        "TotalSales": F.sum("MonthSales").over(w).cast("decimal(22,2)"),
+        "TotalProfit": F.sum("MonthProfit").over(w).cast("decimal(22,2)"),
+    })
+
+
 def top_products_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three most profitable products of each country, ties kept.
 

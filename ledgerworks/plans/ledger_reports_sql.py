@@ -135,6 +135,23 @@ SELECT country AS Country, segment AS Segment, product AS Product,
        sum({amount('sales')}) AS TotalSales, sum({amount('profit')}) AS TotalProfit
 FROM clean GROUP BY ALL"""
 
+SEGMENT_TOTALS_BY_LANDING_MONTH_SQL = f"""WITH {CURRENT},
+firsts AS (
+  SELECT {FIELDS}, min(landed_at) AS first_landed_at FROM current
+  WHERE segment IS NOT NULL AND country IS NOT NULL AND product IS NOT NULL
+    AND {amount('sales')} IS NOT NULL
+  GROUP BY ALL),
+monthly AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', first_landed_at)) AS DATE) AS landing_month,
+         country AS Country, segment AS Segment, product AS Product,
+         sum({amount('sales')}) AS MonthSales, sum({amount('profit')}) AS MonthProfit
+  FROM firsts GROUP BY ALL)
+SELECT *,
+       sum(MonthSales) OVER w AS TotalSales, sum(MonthProfit) OVER w AS TotalProfit
+FROM monthly
+WINDOW w AS (PARTITION BY Country, Segment, Product ORDER BY landing_month
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 PROFITABLE_SEGMENT_TOTALS_SQL = f"""WITH {CLEAN}, p AS (
   SELECT *, {amount('sales')} AS s, {amount('profit')} AS pr FROM clean
   WHERE {amount('profit')} > 0)

@@ -174,6 +174,12 @@ def log_retention_preview(spark: SparkSession, base_dir: str) -> DataFrame:
                                   RETENTION_AS_OF)
 
 
+def retention_storage_savings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log group, message bytes the retention job frees as of 2024-03-20."""
+    return logs.retention_savings(_records(spark, base_dir), _policies(spark, base_dir),
+                                  RETENTION_AS_OF)
+
+
 def expired_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records the retention job removes as of 2024-03-20."""
     return logs.expired(_records(spark, base_dir), _policies(spark, base_dir), RETENTION_AS_OF)

@@ -154,6 +154,16 @@ SELECT log_group, any_value(retention_days) AS retention_days,
        min(ts) FILTER (WHERE NOT expired) AS oldest_kept_ts
 FROM policed GROUP BY log_group"""
 
+RETENTION_STORAGE_SAVINGS_SQL = f"""WITH {POLICY}
+SELECT log_group, any_value(retention_days) AS retention_days,
+       count(*) FILTER (WHERE expired) AS expired_rows,
+       coalesce(sum(strlen(message)) FILTER (WHERE expired), 0) AS freed_bytes,
+       coalesce(sum(strlen(message)) FILTER (WHERE NOT expired), 0) AS kept_bytes,
+       CASE WHEN sum(strlen(message)) > 0
+            THEN round(coalesce(sum(strlen(message)) FILTER (WHERE expired), 0)
+                       / sum(strlen(message)), 4) END AS freed_share
+FROM policed GROUP BY log_group"""
+
 LOG_LEVEL_COUNTS_SQL = f"""WITH {DISTINCT_RECORDS}
 SELECT log_group, date_trunc('hour', ts) AS hour, level, count(*) AS records
 FROM records GROUP BY ALL"""

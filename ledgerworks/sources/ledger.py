@@ -28,8 +28,6 @@ EXPECTED_HEADER = [
     "COGS", "Profit", "Date", "Month Number", "Month Name", "Year",
 ]
 
-LANDING_COLUMNS = ["file_id", "source_file", "landed_at"]
-
 RAW_LEDGER_SCHEMA = StructType([StructField(c, StringType()) for c in LEDGER_FIELDS])
 
 
@@ -38,33 +36,31 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def latest_landing_ids(lines: DataFrame) -> DataFrame:
-    """``file_id`` of each file name's latest line-bearing landing.
+def landing_per_file(lines: DataFrame, latest: bool = True) -> DataFrame:
+    """``(source_file, file_id)`` of each file name's latest (or first) landing.
 
-    Latest means largest ``landed_at``, ties going to the largest ``file_id``.
-    The lines are first reduced to their distinct landings by a hash
-    aggregate combined map-side, so a file holding most lines costs no more
-    than any other; the ordering by (time, id) then runs over one row per
-    landing.
+    Latest means largest ``landed_at``, ties going to the largest ``file_id``;
+    first means smallest time, then smallest id. Both steps are hash
+    aggregates over fixed-width values, combined map-side: the lines are
+    first reduced to one row per file name and landing time (the extreme id
+    at that time), then the landing time orders one row per landing. A file
+    holding most lines therefore costs no more than any other, and no step
+    sorts the lines. (An extremum over a ``(time, id)`` struct would also
+    express the ordering, but it runs as a sort aggregate over every line.)
     """
-    return (
-        _landings(lines).groupBy("source_file")
-        .agg(F.max(F.struct("landed_at", "file_id")).alias("latest"))
-        .select(F.col("latest.file_id").alias("file_id"))
-    )
+    pick, pick_by = (F.max, F.max_by) if latest else (F.min, F.min_by)
+    per_time = lines.groupBy("source_file", "landed_at").agg(pick("file_id").alias("file_id"))
+    return per_time.groupBy("source_file").agg(pick_by("file_id", "landed_at").alias("file_id"))
 
 
-def _landings(lines: DataFrame) -> DataFrame:
-    return lines.select(*LANDING_COLUMNS).distinct()
+def latest_landing_ids(lines: DataFrame) -> DataFrame:
+    """``file_id`` of each file name's latest line-bearing landing."""
+    return landing_per_file(lines, latest=True).select("file_id")
 
 
 def first_landing_ids(lines: DataFrame) -> DataFrame:
     """``file_id`` of each file name's first landing (smallest time, then id)."""
-    return (
-        _landings(lines).groupBy("source_file")
-        .agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
-        .select(F.col("first.file_id").alias("file_id"))
-    )
+    return landing_per_file(lines, latest=False).select("file_id")
 
 
 def lines_of_landings(lines: DataFrame, landing_ids: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from ledgerworks.session import broadcast_if_small
-from ledgerworks.sources.ledger import LEDGER_FIELDS
+from ledgerworks.sources.ledger import LEDGER_FIELDS, landing_per_file
 
 BATCH_COLUMN = "batch_id"
 
@@ -56,11 +56,7 @@ NAMES_SCHEMA = StructType([StructField("source_file", StringType()),
 
 def first_landings_of_batch(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Per file name in the batch, its earliest landing, unless the name was seen."""
-    firsts = (
-        batch.groupBy("source_file")
-        .agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
-        .select("source_file", F.col("first.file_id").alias("file_id"))
-    )
+    firsts = landing_per_file(batch, latest=False)
     return firsts.join(seen.select("source_file"), "source_file", "left_anti")
 
 
