@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
-from ledgerworks.session import broadcast_if_small
+from ledgerworks.session import broadcast_if_small, path_exists
 from ledgerworks.sources.ledger import LEDGER_FIELDS, landing_per_file
 
 BATCH_COLUMN = "batch_id"
@@ -24,11 +23,7 @@ BATCH_COLUMN = "batch_id"
 
 def batch_written(spark: SparkSession, root: str, batch_id: int) -> bool:
     """Whether the folder of ``batch_id`` under ``root`` holds a completed write."""
-    try:
-        spark.read.format("binaryFile").load(f"{root}/{BATCH_COLUMN}={batch_id}/_SUCCESS").count()
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, f"{root}/{BATCH_COLUMN}={batch_id}/_SUCCESS")
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
