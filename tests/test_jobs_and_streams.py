@@ -213,3 +213,15 @@ def test_csv_bulk_load_matches_headers_and_fails_on_missing_column(spark):
     missing = decl + [staging.typed.StagingColumn("cogs", 5, "COGS", "decimal", None, 12, 2)]
     with pytest.raises(ValueError):
         staging.load_csv(spark, root, staging.StagingTables.fresh(spark, "ledger_tests"), missing)
+
+
+def test_a_batch_write_is_skipped_once_complete(spark):
+    root = tempfile.mkdtemp(prefix="ledgerworks-batches-")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    assert not ingest.batch_written(spark, root, 0)
+    ingest.write_batch_once(first, root, 0)
+    assert ingest.batch_written(spark, root, 0)
+    # A replayed batch with other rows must leave the completed folder as it is.
+    ingest.write_batch_once(spark.createDataFrame([(3, "c")], "n int, s string"), root, 0)
+    assert sorted(r.n for r in spark.read.parquet(f"{root}/batch_id=0").collect()) == [1, 2]
+    assert not ingest.batch_written(spark, root, 1)
