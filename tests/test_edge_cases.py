@@ -118,3 +118,36 @@ def test_current_lines_take_latest_landing_ties_to_larger_id(spark):
     df = spark.createDataFrame(rows, "source_file string, file_id long, landed_at timestamp, id string")
     got = sorted((r.source_file, r.file_id, r.id) for r in current_lines(df).collect())
     assert got == [("a.csv", 2, "y"), ("a.csv", 2, "y"), ("b.csv", 4, "w")]
+
+
+def test_loaded_lines_get_the_values_the_conversion_checked(spark):
+    from ledgerworks.operators import typed
+
+    decl = [
+        typed.StagingColumn("country", 1, "Country", "varchar", 6, None, None),
+        typed.StagingColumn("units_sold", 2, "Units Sold", "integer", None, None, None),
+        typed.StagingColumn("sales", 3, "Sales", "decimal", None, 12, 2),
+        typed.StagingColumn("date", 4, "Date", "date", None, None, None),
+    ]
+    lines = _line(spark, [
+        {"country": " Peru ", "units_sold": " 4 ", "sales": " 1.005 ", "date": "03/09/2021"},
+        {"country": "Chile", "units_sold": "-2", "sales": "-0.5", "date": "03-09-2021"},
+        {"country": None, "units_sold": None, "sales": None, "date": None},
+        {"country": "Germany", "units_sold": "1", "sales": "1", "date": "03-09-2021"},
+        {"units_sold": "+3", "sales": "1", "date": "03-09-2021"},
+        {"units_sold": "1", "sales": "1e3", "date": "03-09-2021"},
+        {"units_sold": "1", "sales": "1", "date": "3-9-2021"},
+        {"units_sold": "1", "sales": "1", "date": "29-02-2021"},
+    ]).withColumn("file_id", F.lit(1).cast("long"))
+    converted = typed.with_staging_conversion(lines, decl)
+    checked = converted.where(F.size("failed_columns") == 0).select(
+        *[F.col(f"_staged_{c.name}").alias(c.name) for c in decl])
+    loaded = typed.staged_rows(converted, decl)
+    assert loaded.schema == checked.schema
+    assert loaded.exceptAll(checked).count() == 0 and checked.exceptAll(loaded).count() == 0
+    rows = loaded.collect()
+    assert len(rows) == 3
+    assert {r.country for r in rows} == {" Peru ", "Chile", None}
+    assert {r.sales for r in rows} == {Decimal("1.01"), Decimal("-0.50"), None}
+    assert {r.date for r in rows} == {dt.date(2021, 9, 3), None}
+    assert typed.rejected_rows(converted).count() == 5
