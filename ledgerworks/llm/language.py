@@ -124,7 +124,8 @@ def language_sample(docs: DataFrame, per_language: int) -> DataFrame:
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~in_fold(F.col("doc_id")))
     shares = known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    return known.select("doc_id", "lang", "text").join(shares, "lang").where(drawn < F.col("share")).select("lang", "text")
+    chosen = known.select("doc_id", "lang").join(shares, "lang").where(drawn < F.col("share")).select("doc_id").distinct()
+    return known.join(F.broadcast(chosen), "doc_id").select("lang", "text")
 
 
 def train_languages(docs: DataFrame, per_language: int = 1_000) -> ContextTrees:

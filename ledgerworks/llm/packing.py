@@ -10,9 +10,11 @@ their best on to the next island between epochs.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,6 +104,62 @@ def evolve(lengths: list[int], size: int, start: list[Bins], generations: int, s
     return ranked[0][2]
 
 
+SIGNS = b'.,!?;:#*$%&|"()'
+
+
+class WordEncoder:
+    """Ids of words as little-endian unsigned 32-bit numbers, each word encoded once.
+
+    Meant for vocabularies in lower case whose tokenizer drops white space and
+    parts letters from signs: a word's letters and its trailing signs are then
+    encoded separately, and words of Latin letters skip the steps that would
+    leave them as they are.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        parts = json.loads(definition)
+        self._full = Tokenizer.from_str(definition)
+        spaces = {"type": "WhitespaceSplit"}
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        bare = parts | {"normalizer": None, "pre_tokenizer": spaces, "added_tokens": []}
+        self._ascii = Tokenizer.from_str(json.dumps(bare))
+        self._latin = Tokenizer.from_str(json.dumps(bare | {"pre_tokenizer": {"type": "Sequence", "pretokenizers": [spaces, byte_level]}}))
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Encode the words not met before."""
+        known = self.known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        whole: dict[bytes, tuple[bytes, bytes]] = {}
+        kinds: tuple[dict[bytes, str], ...] = ({}, {}, {})
+        for word in {w for some in texts for w in some if w not in known}:
+            core = word.rstrip(SIGNS)
+            letters = core.decode().lower()
+            if not letters.isalpha() or max(letters) >= "\u0250":
+                core = word
+                kinds[2][core] = word.decode()
+            elif core not in known:
+                kinds[not core.isascii()][core] = letters
+            if core != word:
+                whole[word] = core, word[len(core) :]
+                if whole[word][1] not in known:
+                    kinds[2][whole[word][1]] = whole[word][1].decode()
+        for tokenizer, words in zip((self._ascii, self._latin), kinds[:2], strict=True):
+            found = tokenizer.encode(" ".join(words.values()), add_special_tokens=False)
+            ids = array("I", found.ids).tobytes()
+            ends = 4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
+            start = 0
+            for word, end in zip(words, ends.tolist(), strict=True):
+                known[word] = ids[start:end]
+                start = end
+        for word, encoding in zip(kinds[2], self._full.encode_batch_fast(list(kinds[2].values()), add_special_tokens=False), strict=True):
+            known[word] = array("I", encoding.ids).tobytes()
+        for word, (core, signs) in whole.items():
+            known[word] = known[core] + known[signs]
+
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -109,31 +167,23 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, size
     """``doc_id, piece, start, length, ids_crc32`` for the pieces of every document.
 
     A document is its ids followed by ``end_id``; a null text is empty. Only
-    documents longer than ``size`` are cut. The tokenizer must treat words
-    divided by white space independently, as one that drops white space does;
-    each distinct word is then encoded once. The file is read here and sent along,
-    so executors need not see it.
+    documents longer than ``size`` are cut. See ``WordEncoder`` for the tokenizers this
+    suits. The file is read here and sent along, so executors need not see it.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        known: dict[bytes, bytes] = {}
+        encoder = WordEncoder(shared.value)
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             for part, texts in text_chunks(batch):
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                # The vocabulary is lower case; special tokens are matched before lower-casing.
+                # Special tokens are matched before lower-casing.
                 words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-                new = list({w for some in words for w in some if w not in known})
-                for w, e in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                    known[w] = np.array(e.ids, "<u4").tobytes()
+                encoder.learn(words)
                 rows = []
                 for doc_id, some in zip(batch.column("doc_id")[part.start : part.stop].to_pylist(), words, strict=True):
-                    ids = b"".join([*map(known.__getitem__, some), end])
+                    ids = b"".join([*map(encoder.known.__getitem__, some), end])
                     for at in range(0, len(ids), 4 * size):
                         piece = ids[at : at + 4 * size]
                         rows.append((doc_id, at // (4 * size), at // 4, len(piece) // 4, zlib.crc32(piece)))
