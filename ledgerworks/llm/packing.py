@@ -13,9 +13,10 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerworks.llm.words import REMEMBERED_WORDS, text_chunks
+from ledgerworks.llm.words import Ragged, WordTable, take_rows, text_chunks
 from ledgerworks.session import shared_dir
 
 SEQUENCE_TOKENS = 4096
@@ -104,60 +105,58 @@ def evolve(lengths: list[int], size: int, start: list[Bins], generations: int, s
     return ranked[0][2]
 
 
-SIGNS = b'.,!?;:#*$%&|"()'
+# Signs set apart from the letter before them when white space follows.
+CLOSING_SIGN = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([.,])(?=\s)")
 
 
 class WordEncoder:
-    """Ids of words as little-endian unsigned 32-bit numbers, each word encoded once.
+    """Token ids of single words.
 
     Meant for vocabularies in lower case whose tokenizer drops white space and
-    parts letters from signs: a word's letters and its trailing signs are then
-    encoded separately, and words of Latin letters skip the steps that would
-    leave them as they are.
+    parts letters from signs: words of Latin letters then skip the steps that
+    would leave them as they are.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        parts = json.loads(definition)
         self._full = Tokenizer.from_str(definition)
         spaces = {"type": "WhitespaceSplit"}
         byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        bare = parts | {"normalizer": None, "pre_tokenizer": spaces, "added_tokens": []}
-        self._ascii = Tokenizer.from_str(json.dumps(bare))
+        bare = json.loads(definition) | {"normalizer": None, "added_tokens": []}
+        self._ascii = Tokenizer.from_str(json.dumps(bare | {"pre_tokenizer": spaces}))
         self._latin = Tokenizer.from_str(json.dumps(bare | {"pre_tokenizer": {"type": "Sequence", "pretokenizers": [spaces, byte_level]}}))
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode the words not met before."""
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        whole: dict[bytes, tuple[bytes, bytes]] = {}
-        kinds: tuple[dict[bytes, str], ...] = ({}, {}, {})
-        for word in {w for some in texts for w in some if w not in known}:
-            core = word.rstrip(SIGNS)
-            letters = core.decode().lower()
-            if not letters.isalpha() or max(letters) >= "\u0250":
-                core = word
-                kinds[2][core] = word.decode()
-            elif core not in known:
-                kinds[not core.isascii()][core] = letters
-            if core != word:
-                whole[word] = core, word[len(core) :]
-                if whole[word][1] not in known:
-                    kinds[2][whole[word][1]] = whole[word][1].decode()
-        for tokenizer, words in zip((self._ascii, self._latin), kinds[:2], strict=True):
-            found = tokenizer.encode(" ".join(words.values()), add_special_tokens=False)
-            ids = array("I", found.ids).tobytes()
-            ends = 4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
-            start = 0
-            for word, end in zip(words, ends.tolist(), strict=True):
-                known[word] = ids[start:end]
-                start = end
-        for word, encoding in zip(kinds[2], self._full.encode_batch_fast(list(kinds[2].values()), add_special_tokens=False), strict=True):
-            known[word] = array("I", encoding.ids).tobytes()
-        for word, (core, signs) in whole.items():
-            known[word] = known[core] + known[signs]
+
+    @staticmethod
+    def split(text: bytes) -> list[bytes]:
+        """Parts of a text that are encoded independently; special tokens are matched before lower-casing."""
+        return text.split() if b"<|" in text else CLOSING_SIGN.sub(rb" \1", text.lower()).split()
+
+    def describe(self, words: list[bytes]) -> tuple[Ragged]:
+        """Ids of the words, for a ``WordTable``."""
+        kinds: tuple[list[int], ...] = ([], [], [])
+        letters = [w.decode() for w in words]
+        for i, word in enumerate(letters):
+            kinds[2 if not word.isalpha() else 0 if word.isascii() else 1].append(i)
+        for i in kinds[1]:
+            letters[i] = letters[i].lower()
+            if max(letters[i]) >= "\u0250" or not letters[i].isalpha():
+                letters[i] = words[i].decode()
+                kinds[2].append(i)
+        odd = set(kinds[2])
+        plain = [[i for i in kind if i not in odd] for kind in kinds[:2]]
+        found = [t.encode(" ".join([letters[i] for i in k]), add_special_tokens=False) for t, k in zip((self._ascii, self._latin), plain, strict=True)]
+        values = [np.array(e.ids, np.uint32) for e in found]
+        counts = [np.bincount(np.array(e.word_ids, np.int64), minlength=len(k)) for e, k in zip(found, plain, strict=True)]
+        single = [e.ids for e in self._full.encode_batch_fast([letters[i] for i in kinds[2]], add_special_tokens=False)]
+        values.append(np.fromiter(chain.from_iterable(single), np.uint32))
+        counts.append(np.fromiter(map(len, single), np.int64, len(single)))
+        return (_reorder(Ragged(np.concatenate(values), np.concatenate(counts)), np.array([*plain[0], *plain[1], *kinds[2]], np.int64)),)
+
+
+def _reorder(found: Ragged, places: np.ndarray) -> Ragged:
+    """Bring ragged rows to their places."""
+    order = np.argsort(places)
+    return take_rows(found.values, (np.cumsum(found.counts) - found.counts)[order], found.counts[order])
 
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -175,17 +174,19 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(shared.value)
+        table = WordTable(encoder.describe)
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             for part, texts in text_chunks(batch):
-                # Special tokens are matched before lower-casing.
-                words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-                encoder.learn(words)
+                slots, starts = table.look_up([encoder.split(t) for t in texts])
+                found = table.gather(0, slots)
+                ids = found.values.astype("<u4").tobytes()
+                ends = 4 * np.concatenate([[0], np.cumsum(found.counts)])[starts]
                 rows = []
-                for doc_id, some in zip(batch.column("doc_id")[part.start : part.stop].to_pylist(), words, strict=True):
-                    ids = b"".join([*map(encoder.known.__getitem__, some), end])
-                    for at in range(0, len(ids), 4 * size):
-                        piece = ids[at : at + 4 * size]
+                for doc_id, a, b in zip(batch.column("doc_id")[part.start : part.stop].to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                    own = ids[a:b] + end
+                    for at in range(0, len(own), 4 * size):
+                        piece = own[at : at + 4 * size]
                         rows.append((doc_id, at // (4 * size), at // 4, len(piece) // 4, zlib.crc32(piece)))
                 columns = list(zip(*rows, strict=True))
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())

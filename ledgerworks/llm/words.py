@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +44,39 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[s
         yield slice(start, len(values)), values[start:]
 
 
+class Ragged(NamedTuple):
+    """Several values per word: all of them in a row, and how many each word has."""
+
+    values: np.ndarray
+    counts: np.ndarray
+
+
+def take_rows(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Ragged:
+    """The stretches of ``values`` with these starts and lengths, one after another."""
+    shift = starts - (np.cumsum(counts) - counts)
+    return Ragged(values[np.repeat(shift, counts) + np.arange(counts.sum())], counts)
+
+
+def _append(column: np.ndarray | None, used: int, values: np.ndarray) -> np.ndarray:
+    """``column`` with ``values`` written behind its first ``used`` entries, grown by doubling."""
+    end = used + len(values)
+    if column is None or end > len(column):
+        grown = np.empty((max(2 * end, 1024), *values.shape[1:]), values.dtype)
+        if column is not None:
+            grown[:used] = column[:used]
+        column = grown
+    column[used:end] = values
+    return column
+
+
 class WordTable:
-    """Numbers words and keeps arrays of per-word values.
+    """Numbers words and keeps what ``describe`` tells of each.
 
-    ``describe`` takes a list of new words and returns a tuple of arrays with
-    one row per word.
+    ``describe`` takes a list of new words and returns a tuple of columns:
+    arrays with one row per word, or ``Ragged``.
     """
 
-    def __init__(self, describe: Callable[[list[bytes]], tuple[np.ndarray, ...]], limit: int = REMEMBERED_WORDS):
+    def __init__(self, describe: Callable[[list[bytes]], tuple[np.ndarray | Ragged, ...]], limit: int = REMEMBERED_WORDS):
         self._describe = describe
         self._limit = limit
         self._clear()
@@ -59,7 +85,8 @@ class WordTable:
         self._slots: defaultdict[bytes, int] = defaultdict()
         self._slots.default_factory = self._slots.__len__
         self._known = 0
-        self._columns: tuple[np.ndarray, ...] = ()
+        self._columns: dict[int, np.ndarray] = {}
+        self._pools: dict[int, tuple[np.ndarray, int]] = {}
 
     def look_up(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Slots of all words in a row, and where each text's words start (with the end)."""
@@ -67,31 +94,34 @@ class WordTable:
             self._clear()
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
         starts = np.concatenate([[0], np.cumsum(counts)])
-        slots = np.empty(starts[-1], np.int64)
-        find = self._slots.__getitem__
-        for words, a, b in zip(texts, starts[:-1], starts[1:], strict=True):
-            slots[a:b] = np.fromiter(map(find, words), np.int64, len(words))
+        slots = np.fromiter(map(self._slots.__getitem__, chain.from_iterable(texts)), np.int64, starts[-1])
         self._describe_new()
         return slots, starts
 
     def _describe_new(self) -> None:
-        total = len(self._slots)
-        if total == self._known:
+        known, total = self._known, len(self._slots)
+        if total == known:
             return
-        new = list(islice(reversed(self._slots), total - self._known))[::-1]
-        values = self._describe(new)
-        if not self._columns or total > len(self._columns[0]):
-            grown = tuple(np.empty((max(2 * total, 1024), *v.shape[1:]), v.dtype) for v in values)
-            for old, column in zip(self._columns, grown, strict=False):
-                column[: self._known] = old[: self._known]
-            self._columns = grown
-        for column, value in zip(self._columns, values, strict=True):
-            column[self._known : total] = value
+        new = list(islice(reversed(self._slots), total - known))[::-1]
+        for i, column in enumerate(self._describe(new)):
+            if isinstance(column, Ragged):
+                pool, used = self._pools.get(i, (None, 0))
+                self._pools[i] = _append(pool, used, column.values), used + len(column.values)
+                ends = np.cumsum(column.counts)
+                column = np.stack([used + ends - column.counts, column.counts], axis=1)
+            self._columns[i] = _append(self._columns.get(i), known, column)
         self._known = total
 
     def __getitem__(self, column: int) -> np.ndarray:
         return self._columns[column]
 
+    def gather(self, column: int, slots: np.ndarray) -> Ragged:
+        """All values of the given words in a row, from a ragged column."""
+        if not len(slots):
+            return Ragged(np.zeros(0, np.int64), np.zeros(0, np.int64))
+        starts, counts = self._columns[column][slots].T
+        return take_rows(self._pools[column][0], starts, counts)
+
 
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of the values of each text; zero for a text without words."""
