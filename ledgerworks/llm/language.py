@@ -98,6 +98,8 @@ def word_code_lengths(trees: ContextTrees, words: list[bytes]) -> np.ndarray:
     bits = np.zeros((len(unique), len(trees.languages)))
     coded = np.zeros(bits.shape, bool)
     for k in range(ORDER, -1, -1):
+        if not len(trees.grams[k][0]):
+            continue  # no word was that long
         gram, seen = _find(trees.grams[k][0], _tail(unique, k + 1))
         above, known = _find(trees.contexts[k][0], _tail(unique >> np.uint64(8), k))
         times = np.where(seen[:, None], trees.grams[k][1][gram], 0)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.words import Ragged, WordTable, owners, sums, text_chunks
-from ledgerworks.session import fresh_path
+from ledgerworks.session import broadcast_if_small, fresh_path
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -41,12 +41,10 @@ def repeated_words(slots: np.ndarray, starts: np.ndarray) -> np.ndarray:
         for k in range(WINDOW):
             windows = windows * np.uint64(0x9E3779B97F4A7C15) + slots[k : k + len(windows)].astype(np.uint64) + np.uint64(1)
             windows ^= windows >> np.uint64(29)
-        keys = windows[at] ^ (who[at].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-        order = np.argsort(keys)
-        same = np.diff(keys[order]) == 0
-        twice = at[order[np.append(same, False) | np.insert(same, 0, False)]]
-        np.add.at(covered, twice, 1)
-        np.subtract.at(covered, twice + WINDOW, 1)
+        _, where, times = np.unique(windows[at] ^ (who[at].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), return_inverse=True, return_counts=True)
+        twice = at[times[where] > 1]
+        covered[twice] += 1
+        covered[twice + WINDOW] -= 1
     return sums((np.cumsum(covered)[:-1] > 0), starts)
 
 
@@ -125,7 +123,7 @@ def apply_rules(docs: DataFrame, model_file: str, width: float = 8.0, least_text
         low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[1]
         room = width * F.greatest(high - low, 0.02 * F.abs(high), F.lit(0.002))
         outside = outside | F.coalesce((F.col(m) < low - room) | (F.col(m) > high + room), F.lit(False))
-    return measured.join(bands, ["lang", "length"], "left").select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~outside).alias("kept"), *MEASURES)
+    return measured.join(broadcast_if_small(bands), ["lang", "length"], "left").select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~outside).alias("kept"), *MEASURES)
 
 
 def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
