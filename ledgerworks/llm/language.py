@@ -60,6 +60,8 @@ def _tail(keys: np.ndarray, size: int) -> np.ndarray:
 def build_trees(texts_by_language: dict[str, list[bytes]]) -> ContextTrees:
     """Count the context trees of each language from its texts."""
     languages = sorted(texts_by_language)
+    if not languages:
+        return ContextTrees([], [], [])
     found: list[list[tuple[np.ndarray, np.ndarray]]] = []
     for language in languages:
         counts = Counter(w for t in texts_by_language[language] for w in t.split())

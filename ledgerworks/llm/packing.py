@@ -109,6 +109,10 @@ def evolve(lengths: list[int], size: int, start: list[Bins], generations: int, s
 CLOSING_SIGN = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([.,])(?=\s)")
 
 
+# Words encoded in one call, which bounds the memory its result takes.
+ENCODED_AT_ONCE = 1_000
+
+
 class WordEncoder:
     """Token ids of single words.
 
@@ -144,9 +148,13 @@ class WordEncoder:
                 kinds[2].append(i)
         odd = set(kinds[2])
         plain = [[i for i in kind if i not in odd] for kind in kinds[:2]]
-        found = [t.encode(" ".join([letters[i] for i in k]), add_special_tokens=False) for t, k in zip((self._ascii, self._latin), plain, strict=True)]
-        values = [np.array(e.ids, np.uint32) for e in found]
-        counts = [np.bincount(np.array(e.word_ids, np.int64), minlength=len(k)) for e, k in zip(found, plain, strict=True)]
+        values, counts = [], []
+        for tokenizer, kind in zip((self._ascii, self._latin), plain, strict=True):
+            for a in range(0, len(kind), ENCODED_AT_ONCE):
+                some = kind[a : a + ENCODED_AT_ONCE]
+                found = tokenizer.encode(" ".join([letters[i] for i in some]), add_special_tokens=False)
+                values.append(np.array(found.ids, np.uint32))
+                counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
         single = [e.ids for e in self._full.encode_batch_fast([letters[i] for i in kinds[2]], add_special_tokens=False)]
         values.append(np.fromiter(chain.from_iterable(single), np.uint32))
         counts.append(np.fromiter(map(len, single), np.int64, len(single)))

@@ -145,9 +145,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000
     ``max_labelled`` bounds the rows brought to the driver and thereby the
     cost of training, whatever the size of the corpus.
     """
-    rows = labelled_sample(docs, labels, max_labelled).collect()
-    rows.sort(key=lambda r: (r["text"] or "", r["label"]))
-    return fit_machine([(r["text"] or "").encode() for r in rows], np.array([r["label"] for r in rows], float))
+    rows = sorted(((r["text"] or "").encode(), r["label"]) for r in labelled_sample(docs, labels, max_labelled).toLocalIterator())
+    return fit_machine([text for text, _ in rows], np.array([label for _, label in rows], float))
 
 
 def score_quality(docs: DataFrame, machine: FactorisationMachine, threshold: float = 0.3) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 4_000_000
 
 # Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 def in_fold(doc_id: Column, folds: int = 5) -> Column:
