@@ -10,7 +10,6 @@ their best on to the next island between epochs.
 
 from __future__ import annotations
 
-import json
 import os
 import random
 import re
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerworks.llm.words import Ragged, WordTable, take_rows, text_chunks
+from ledgerworks.llm.words import Ragged, WordTable, text_chunks
 from ledgerworks.session import shared_dir
 
 SEQUENCE_TOKENS = 4096
@@ -113,58 +112,25 @@ CLOSING_SIGN = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]
 ENCODED_AT_ONCE = 1_000
 
 
-class WordEncoder:
-    """Token ids of single words.
+def split_words(text: bytes) -> list[bytes]:
+    """Parts of a text that are encoded independently; special tokens are matched before lower-casing."""
+    return text.split() if b"<|" in text else CLOSING_SIGN.sub(rb" \1", text.lower()).split()
 
-    Meant for vocabularies in lower case whose tokenizer drops white space and
-    parts letters from signs: words of Latin letters then skip the steps that
-    would leave them as they are.
-    """
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._full = Tokenizer.from_str(definition)
-        spaces = {"type": "WhitespaceSplit"}
-        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        bare = json.loads(definition) | {"normalizer": None, "added_tokens": []}
-        self._ascii = Tokenizer.from_str(json.dumps(bare | {"pre_tokenizer": spaces}))
-        self._latin = Tokenizer.from_str(json.dumps(bare | {"pre_tokenizer": {"type": "Sequence", "pretokenizers": [spaces, byte_level]}}))
-
-    @staticmethod
-    def split(text: bytes) -> list[bytes]:
-        """Parts of a text that are encoded independently; special tokens are matched before lower-casing."""
-        return text.split() if b"<|" in text else CLOSING_SIGN.sub(rb" \1", text.lower()).split()
-
-    def describe(self, words: list[bytes]) -> tuple[Ragged]:
-        """Ids of the words, for a ``WordTable``."""
-        kinds: tuple[list[int], ...] = ([], [], [])
-        letters = [w.decode() for w in words]
-        for i, word in enumerate(letters):
-            kinds[2 if not word.isalpha() else 0 if word.isascii() else 1].append(i)
-        for i in kinds[1]:
-            letters[i] = letters[i].lower()
-            if max(letters[i]) >= "\u0250" or not letters[i].isalpha():
-                letters[i] = words[i].decode()
-                kinds[2].append(i)
-        odd = set(kinds[2])
-        plain = [[i for i in kind if i not in odd] for kind in kinds[:2]]
-        values, counts = [], []
-        for tokenizer, kind in zip((self._ascii, self._latin), plain, strict=True):
-            for a in range(0, len(kind), ENCODED_AT_ONCE):
-                some = kind[a : a + ENCODED_AT_ONCE]
-                found = tokenizer.encode(" ".join([letters[i] for i in some]), add_special_tokens=False)
-                values.append(np.array(found.ids, np.uint32))
-                counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-        single = [e.ids for e in self._full.encode_batch_fast([letters[i] for i in kinds[2]], add_special_tokens=False)]
-        values.append(np.fromiter(chain.from_iterable(single), np.uint32))
-        counts.append(np.fromiter(map(len, single), np.int64, len(single)))
-        return (_reorder(Ragged(np.concatenate(values), np.concatenate(counts)), np.array([*plain[0], *plain[1], *kinds[2]], np.int64)),)
+def word_encoder(definition: str):
+    """Function giving the token ids of single words, for a ``WordTable``."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
 
+    def describe(words: list[bytes]) -> tuple[Ragged]:
+        values, counts = [], []
+        for a in range(0, len(words), ENCODED_AT_ONCE):
+            found = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words[a : a + ENCODED_AT_ONCE]], add_special_tokens=False)]
+            values.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            counts += map(len, found)
+        return (Ragged(np.concatenate(values), np.array(counts, np.int64)),)
 
-def _reorder(found: Ragged, places: np.ndarray) -> Ragged:
-    """Bring ragged rows to their places."""
-    order = np.argsort(places)
-    return take_rows(found.values, (np.cumsum(found.counts) - found.counts)[order], found.counts[order])
+    return describe
 
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -174,19 +140,19 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, size
     """``doc_id, piece, start, length, ids_crc32`` for the pieces of every document.
 
     A document is its ids followed by ``end_id``; a null text is empty. Only
-    documents longer than ``size`` are cut. See ``WordEncoder`` for the tokenizers this
-    suits. The file is read here and sent along, so executors need not see it.
+    documents longer than ``size`` are cut. The vocabulary must be in
+    lower case and its tokenizer drop white space and part letters from signs,
+    so that each distinct word is encoded once. The file is read here and sent along, so executors need not see it.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
-        table = WordTable(encoder.describe)
+        table = WordTable(word_encoder(shared.value))
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             for part, texts in text_chunks(batch):
-                slots, starts = table.look_up([encoder.split(t) for t in texts])
+                slots, starts = table.look_up([split_words(t) for t in texts])
                 found = table.gather(0, slots)
                 ids = found.values.astype("<u4").tobytes()
                 ends = 4 * np.concatenate([[0], np.cumsum(found.counts)])[starts]
