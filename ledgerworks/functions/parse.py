@@ -40,6 +40,28 @@ def parse_amount(c: str | Column, precision: int = 12, scale: int = 2) -> Column
     return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(DecimalType(precision, scale)))
 
 
+def is_amount(c: str | Column) -> Column:
+    """Whether the trimmed text is an optional minus, digits and an optional fraction, of any width."""
+    return F.coalesce(F.trim(_col(c)).rlike(AMOUNT_PATTERN), F.lit(False))
+
+
+def ledger_amount(c: str | Column) -> Column:
+    """An amount of any width that totals can hold, to two places; null only for other text.
+
+    An amount of more than 26 whole digits is an error rather than a gap.
+    """
+    read = F.trim(_col(c)).try_cast(DecimalType(28, 2))
+    return F.when(is_amount(c), F.coalesce(read, F.raise_error(F.lit("amount too wide for totals")).cast(DecimalType(28, 2))))
+
+
+def ledger_total(c: str | Column) -> Column:
+    """Sum of a text amount column as ``decimal(22,2)``; a total that does not fit is an error."""
+    total = F.sum(ledger_amount(c))
+    fitted = total.try_cast(DecimalType(22, 2))
+    too_wide = F.raise_error(F.lit("total does not fit decimal(22,2)")).cast(DecimalType(22, 2))
+    return F.when(total.isNull() | fitted.isNotNull(), fitted).otherwise(too_wide)
+
+
 def parse_integer(c: str | Column) -> Column:
     """Trimmed optional-minus digits as a 32-bit integer, else null."""
     t = F.trim(_col(c))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.parse import parse_amount, row_margin
+from ledgerworks.functions.parse import ledger_amount, ledger_total, parse_amount, row_margin
 
 
 def mean_of(c: str | Column) -> Column:
@@ -56,15 +56,19 @@ def segment_totals(clean: DataFrame) -> DataFrame:
             F.col("product").alias("Product"),
         )
         .agg(
-            F.sum(parse_amount("sales")).alias("TotalSales"),
-            F.sum(parse_amount("profit")).alias("TotalProfit"),
+            ledger_total("sales").alias("TotalSales"),
+            ledger_total("profit").alias("TotalProfit"),
         )
     )
 
 
 def profitable_segment_totals(profitable: DataFrame) -> DataFrame:
     """Segment totals plus the plain mean of the rounded row margins."""
-    sales, profit = parse_amount("sales"), parse_amount("profit")
+    # Amounts of ordinary width divide with the most places before rounding.
+    margin = F.coalesce(
+        row_margin(parse_amount("profit"), parse_amount("sales")),
+        row_margin(ledger_amount("profit"), ledger_amount("sales")),
+    )
     return (
         profitable.groupBy(
             F.col("country").alias("Country"),
@@ -72,21 +76,21 @@ def profitable_segment_totals(profitable: DataFrame) -> DataFrame:
             F.col("product").alias("Product"),
         )
         .agg(
-            F.sum(sales).alias("TotalSales"),
-            F.sum(profit).alias("TotalProfit"),
-            mean_of(row_margin(profit, sales)).alias("AvgProfitMargin"),
+            ledger_total("sales").alias("TotalSales"),
+            ledger_total("profit").alias("TotalProfit"),
+            mean_of(margin).alias("AvgProfitMargin"),
         )
     )
 
 
 def product_profit_summary(df: DataFrame) -> DataFrame:
     """Sales total, profit total and mean profit per country and product."""
-    profit = parse_amount("profit")
+    profit = ledger_amount("profit")
     return (
         df.groupBy("country", "product")
         .agg(
-            F.sum(parse_amount("sales")).alias("total_sales"),
-            F.sum(profit).alias("sum_profit"),
+            ledger_total("sales").alias("total_sales"),
+            ledger_total("profit").alias("sum_profit"),
             mean_of(profit).alias("avg_profit"),
         )
     )
@@ -94,10 +98,10 @@ def product_profit_summary(df: DataFrame) -> DataFrame:
 
 def grand_totals(df: DataFrame) -> DataFrame:
     """The product summary with no keys: one row even for empty input."""
-    profit = parse_amount("profit")
+    profit = ledger_amount("profit")
     return df.agg(
-        F.sum(parse_amount("sales")).alias("total_sales"),
-        F.sum(profit).alias("sum_profit"),
+        ledger_total("sales").alias("total_sales"),
+        ledger_total("profit").alias("sum_profit"),
         mean_of(profit).alias("avg_profit"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -124,14 +128,13 @@ def rollup_totals(clean: DataFrame) -> DataFrame:
     ``level`` is the number of keys set (3 to 0). A single shuffle carries all
     levels; ``grouping_id`` distinguishes a rolled-up key from a null key.
     """
-    sales, profit = parse_amount("sales"), parse_amount("profit")
     return (
         clean.rollup("country", "segment", "product")
         .agg(
             F.grouping_id().alias("gid"),
             F.count(F.lit(1)).alias("lines"),
-            F.sum(sales).alias("total_sales"),
-            F.sum(profit).alias("total_profit"),
+            ledger_total("sales").alias("total_sales"),
+            ledger_total("profit").alias("total_profit"),
         )
         .select(
             (F.lit(3) - F.bit_count("gid")).cast("int").alias("level"),

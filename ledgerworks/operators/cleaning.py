@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.parse import parse_amount
+from ledgerworks.functions.parse import is_amount, ledger_amount, parse_amount
 from ledgerworks.sources.ledger import LEDGER_FIELDS
 
 # Fields whose absence makes a ledger line unusable for the totals.
@@ -63,7 +63,7 @@ def drop_incomplete(df: DataFrame, sales: str = "sales") -> DataFrame:
         F.col("segment").isNotNull()
         & F.col("country").isNotNull()
         & F.col("product").isNotNull()
-        & parse_amount(sales).isNotNull()
+        & is_amount(sales)
     )
 
 
@@ -83,7 +83,7 @@ def clean_ledger(current: DataFrame) -> DataFrame:
 
 def keep_profitable(df: DataFrame, profit: str = "profit") -> DataFrame:
     """Keep lines whose profit is strictly above zero; zero, losses and nulls go."""
-    return df.where(parse_amount(profit) > 0)
+    return df.where(ledger_amount(profit) > 0)
 
 
 def with_amounts(df: DataFrame, names: Iterable[str] = ("sales", "profit"),
