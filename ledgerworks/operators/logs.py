@@ -11,13 +11,13 @@ from ledgerworks.functions.parse import seconds_between
 from ledgerworks.session import broadcast_if_small
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``record_id``.
+def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``record_id``, with the given columns or else all.
 
     Repeated deliveries of a record are whole-row copies, so a hash
     ``distinct`` (combined map-side) keeps one of each.
     """
-    return records.distinct()
+    return (records.select("record_id", *columns) if columns else records).distinct()
 
 
 def with_policy(records: DataFrame, policies: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -109,7 +109,7 @@ def error_signatures(records: DataFrame) -> DataFrame:
 def run_summary(records: DataFrame) -> DataFrame:
     """Per job run (group and stream name): first and last time, warnings, errors."""
     return (
-        distinct_records(records)
+        distinct_records(records, "log_group", "stream_name", "ts", "level")
         .where(F.col("stream_name").isNotNull())
         .groupBy("log_group", "stream_name")
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
@@ -122,7 +122,7 @@ def run_summary(records: DataFrame) -> DataFrame:
 def level_counts(records: DataFrame) -> DataFrame:
     """Records per group, UTC hour of event time and level."""
     return (
-        distinct_records(records)
+        distinct_records(records, "log_group", "ts", "level")
         .groupBy("log_group", F.date_trunc("hour", "ts").alias("hour"), "level")
         .agg(F.count(F.lit(1)).alias("records"))
     )
@@ -132,7 +132,7 @@ def ingestion_anomalies(records: DataFrame, late_seconds: int = 3600) -> DataFra
     """Records ingested before their event time, or more than ``late_seconds`` after."""
     lag = seconds_between("ingested_at", "ts")
     return (
-        distinct_records(records)
+        distinct_records(records, "log_group", "ts", "ingested_at")
         .withColumn("lag_seconds", lag)
         .withColumn("kind", F.when(F.col("lag_seconds") < 0, "skew")
                     .when(F.col("lag_seconds") > late_seconds, "late"))
@@ -145,7 +145,7 @@ def ingestion_lag_percentiles(records: DataFrame) -> DataFrame:
     """Approximate median, 95th and 99th percentile of ingestion lag per group."""
     q = F.percentile_approx(seconds_between("ingested_at", "ts"), [0.5, 0.95, 0.99], 10000)
     return (
-        distinct_records(records)
+        distinct_records(records, "log_group", "ts", "ingested_at")
         .groupBy("log_group")
         .agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
         .select("log_group", "records", F.col("q")[0].alias("p50"),

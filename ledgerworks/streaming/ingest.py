@@ -69,8 +69,8 @@ def ingest_stream(spark: SparkSession, landing_dir: str, schema: StructType, tab
         seen = read_batches(spark, names_root, NAMES_SCHEMA, before=batch_id)
         new = first_landings_of_batch(batch, seen)
         write_batch_once(new, names_root, batch_id)
-        accepted = read_batches(spark, names_root, NAMES_SCHEMA).where(
-            F.col(BATCH_COLUMN) == batch_id).select("file_id")
+        # A landing may arrive in several batches: all that were taken so far count.
+        accepted = read_batches(spark, names_root, NAMES_SCHEMA, before=batch_id + 1).select("file_id")
         lines = batch.join(broadcast_if_small(accepted), "file_id", "left_semi")
         write_batch_once(lines.select(*LEDGER_FIELDS, "file_id"), table_root, batch_id)
 

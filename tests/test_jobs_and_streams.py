@@ -14,6 +14,7 @@ from ledgerworks.operators import alarms, metrics
 from ledgerworks.plans import jobs, staging
 from ledgerworks.sinks.raw import land_raw_ledger, read_raw_ledger
 from ledgerworks.sources.ledger import LEDGER_FIELDS
+from ledgerworks.operators import logs
 from ledgerworks.streaming import aggregates as sagg
 from ledgerworks.streaming import ingest
 
@@ -143,6 +144,23 @@ def test_incremental_ingest_takes_each_name_once_across_restarts(spark):
     assert run() == [("a1", 1), ("a1", 1), ("b1", 2)]
 
 
+def test_incremental_ingest_keeps_a_landing_split_over_batches(spark):
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    root = _scratch()
+    schema = _lines(spark, []).schema
+    for line in ("first", "rest"):
+        _lines(spark, [(1, "a.csv", t0, {"id": line})]).write.mode("append").parquet(f"{root}/landing")
+        sagg.run_to_end(ingest.ingest_stream(spark, f"{root}/landing", schema, f"{root}/t", f"{root}/n", f"{root}/ck"))
+    assert sorted(r.id for r in ingest.read_ingested(spark, f"{root}/t", schema).collect()) == ["first", "rest"]
+
+
+def test_log_reports_do_not_read_messages(spark, small):
+    records = spark.read.parquet(f"{small}/log_records.parquet")
+    for report in (logs.run_summary, logs.level_counts, logs.ingestion_anomalies, logs.ingestion_lag_percentiles):
+        plan = report(records)._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema" in plan and "message" not in plan
+
+
 def _samples(spark, rows):
     return spark.createDataFrame(
         [(i, "compute", "cpu_utilization", r, None, ts, v, ts) for i, (r, ts, v) in enumerate(rows)],
