@@ -286,11 +286,12 @@ def ngram_groups(docs: DataFrame, size: int = 3, percent: int = 90, block_docs:
 
     ``component_id`` is the smallest id reachable by links, itself included.
     Null and empty texts have no n-grams and link with nothing. Repeated rows
-    are equal documents. Other columns are not read.
+    are equal documents; rows without an id are left out. Other columns are not
+    read.
     """
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hashed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_hash_texts(size, buckets), HASHED)
+    hashed = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text").mapInArrow(_hash_texts(size, buckets), HASHED)
     counted = hashed.groupBy("bucket").applyInArrow(_count_range, COUNTED)
     path = fresh_path(spark, "ngrams")
     counted.groupBy("chunk").applyInArrow(_take_prefixes(percent), PREFIXED).write.parquet(path)

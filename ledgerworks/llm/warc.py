@@ -77,12 +77,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write one record per row of ``pages(page_id, url, html)``; return the captures.
 
     Of equal payloads of at least 100 bytes, the page with the smallest id is
-    stored and the others refer to it. A null html is an empty payload.
+    stored and the others refer to it. A null html is an empty payload. Pages
+    without an id could not be named by any record and are not archived.
     """
     shared_dir(pages.sparkSession)
     store, top = _store(folder)
     store.create_dir(top, recursive=True)
-    own = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    own = pages.where(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     digests = own.where(F.length("payload") >= LEAST_REVISIT_BYTES).select("page_id", F.sha2("payload", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
     again = digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct().checkpoint()
@@ -198,7 +199,7 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Archive pages, index them, look each one up again and read its record."""
     captures = write_archives(pages, folder)
     directory = build_index(captures, folder)
-    wanted = pages.select(url_key(F.col("url")).alias("url_key"), F.col("page_id").cast("long")).distinct()
+    wanted = pages.where(F.col("page_id").isNotNull()).select(url_key(F.col("url")).alias("url_key"), F.col("page_id").cast("long")).distinct()
     return read_records(find_captures(wanted, directory, folder), folder)
 
 

@@ -83,6 +83,13 @@ def test_packing_odd_rows(odd):
     assert packing.pack_documents(odd.limit(0), tokens("word_bpe_49k.json")).count() == 0
 
 
+def test_rows_without_an_id(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "a b c d"), (7, "a b c d"), (8, "a b c d")], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["component_id"]) for r in ngrams.ngram_groups(docs).collect()) == [(7, 7), (8, 7)]
+    pages = spark.createDataFrame([(None, "http://a.org", "x"), (3, "http://a.org", "x")], "page_id long, url string, html string")
+    assert [r["page_id"] for r in warc.archive_pages(pages, f"file://{tmp_path}/ids").collect()] == [3]
+
+
 def test_empty_pages_and_vectors(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert urls.filter_urls(pages).count() == 0
