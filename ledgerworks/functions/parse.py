@@ -91,12 +91,6 @@ def round_ratio(num: Column, den: Column, places: int = 4) -> Column:
     return F.when(den != 0, F.round(num / den, places)).cast("double")
 
 
-def month_name(month: Column) -> Column:
-    """English month name of a month number 1-12."""
-    names = F.array(*[F.lit(m) for m in MONTH_NAMES])
-    return F.element_at(names, month)
-
-
 def period_start(ts: str | Column, period_seconds: str | Column) -> Column:
     """Start of the epoch-aligned, half-open period of ``period_seconds`` holding ``ts``."""
     micros = F.unix_micros(_col(ts))
@@ -111,6 +105,11 @@ def period_index(ts: str | Column, period_seconds: str | Column) -> Column:
     return ((micros - F.pmod(micros, width)) / width).cast("long")
 
 
+def utc_day(ts: str | Column) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(period_index(ts, F.lit(86_400)).cast("int"))
+
+
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """``later - earlier`` in seconds, microseconds kept as a fraction."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.parse import seconds_between
+from ledgerworks.functions.parse import period_start, seconds_between
 from ledgerworks.session import broadcast_if_small
 
 
@@ -123,7 +123,7 @@ def level_counts(records: DataFrame) -> DataFrame:
     """Records per group, UTC hour of event time and level."""
     return (
         distinct_records(records, "log_group", "ts", "level")
-        .groupBy("log_group", F.date_trunc("hour", "ts").alias("hour"), "level")
+        .groupBy("log_group", period_start("ts", F.lit(3600)).alias("hour"), "level")
         .agg(F.count(F.lit(1)).alias("records"))
     )
 

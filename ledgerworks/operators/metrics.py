@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.parse import period_start, utc_day
 from ledgerworks.operators.alarms import distinct_samples
-from ledgerworks.session import broadcast_if_small
+from ledgerworks.session import broadcast_if_small, stored
 
 DAY_SECONDS = 86_400
 
@@ -21,7 +22,7 @@ def metric_values(samples: DataFrame, namespace: str, metric_name: str) -> DataF
 def hourly_profile(values: DataFrame) -> DataFrame:
     """Sample count, mean, min and max per resource and UTC hour."""
     return (
-        values.groupBy("resource", F.date_trunc("hour", "ts").alias("hour"))
+        values.groupBy("resource", period_start("ts", F.lit(3600)).alias("hour"))
         .agg(F.count("value").alias("samples"), F.avg("value").alias("avg_value"),
              F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     )
@@ -34,7 +35,7 @@ def daily_growth(values: DataFrame) -> DataFrame:
     day without values leaves the next day's previous value null. The window
     runs over the daily maxima, one row per series and day.
     """
-    daily = values.groupBy("resource", "storage_type", F.to_date("ts").alias("day")).agg(
+    daily = values.groupBy("resource", "storage_type", utc_day("ts").alias("day")).agg(
         F.max("value").alias("max_bytes")
     )
     w = Window.partitionBy("resource", "storage_type").orderBy("day")
@@ -58,8 +59,8 @@ def spike_episodes(values: DataFrame, threshold: float = 80.0, max_gap_seconds:
     within a chunk; each chunk's first sample learns its predecessor from the
     previous chunk's last sample, and episode numbers are offset by the
     starts counted in earlier chunks. Both corrections come from a per-chunk
-    summary that has one row per resource and chunk, broadcast to the samples
-    when its size allows.
+    summary that has one row per resource and chunk. It is written once, so that
+    checking its size does not repeat the work, and broadcast when small.
     """
     series = ["resource"]
     order = [F.col("ts"), F.col("sample_id")]
@@ -82,7 +83,7 @@ def spike_episodes(values: DataFrame, threshold: float = 80.0, max_gap_seconds:
         F.lag("ts").over(chunk_order).alias("carry_ts"),
         F.lag("high").over(chunk_order).alias("carry_high"),
     )
-    s = s.join(broadcast_if_small(carried), [*series, "chunk"], "left").withColumns({
+    s = s.join(broadcast_if_small(stored(carried, "chunk_ends")), [*series, "chunk"], "left").withColumns({
         "prev_ts": F.coalesce("prev_ts", "carry_ts"),
         "prev_high": F.coalesce("prev_high", "carry_high"),
     })
@@ -100,7 +101,7 @@ def spike_episodes(values: DataFrame, threshold: float = 80.0, max_gap_seconds:
         F.coalesce(F.sum("n_starts").over(
             chunk_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
     )
-    s = s.join(broadcast_if_small(offsets), [*series, "chunk"], "left").withColumn(
+    s = s.join(broadcast_if_small(stored(offsets, "chunk_offsets")), [*series, "chunk"], "left").withColumn(
         "episode", F.col("offset") + F.col("local_starts")
     )
     return (

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-_COMPARE = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le,
-            "=": operator.eq, "==": operator.eq}
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -48,8 +44,12 @@ PRODUCT_RULESET = [Rule("ColumnCount > 0", "ColumnCount", ">", 0.0)]
 
 
 def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """One row per rule: its text, the observed metric and whether it passed."""
-    observed = df.agg(*[r.metric_expr(df).alias(f"m{i}") for i, r in enumerate(rules)])
+    """One row per rule: its text, the observed metric and whether it passed.
+
+    The data is read only when a rule needs more than the columns' names.
+    """
+    source = df if any(r.metric != "ColumnCount" for r in rules) else df.sparkSession.range(1)
+    observed = source.agg(*[r.metric_expr(df).alias(f"m{i}") for i, r in enumerate(rules)])
     rows = []
     for i, r in enumerate(rules):
         value = F.col(f"m{i}")
@@ -83,27 +83,26 @@ def observation_rows(columns: list[str], metrics: dict) -> list[tuple]:
     ]
 
 
-OBSERVATION_SCHEMA = ("context string, published_at timestamp, column_name string, rows bigint, "
-                      "nulls bigint, min_value string, max_value string")
+# A row holds either one column's observations, numbered in column order, or one rule's outcome.
+RESULTS_SCHEMA = ("context string, published_at timestamp, position int, column_name string, rows bigint, "
+                  "nulls bigint, min_value string, max_value string, rule string, observed double, passed boolean")
 
 
-def publish_observations(spark: SparkSession, context: str, columns: list[str], obs: Observation,
-                         results_table: str, results_path: str) -> bool:
-    """Append observations to the results table under ``context``; best effort.
+def publish_results(spark: SparkSession, context: str, columns: list[str], obs: Observation,
+                    rule_results: DataFrame, results_table: str, results_path: str) -> bool:
+    """Append observations and rule outcomes to the results table under ``context``; best effort.
 
     A failed publish is logged and reported as False; it never fails the job.
     """
     try:
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(context, now, *r) for r in observation_rows(columns, obs.get)]
-        (spark.createDataFrame(rows, OBSERVATION_SCHEMA).write.mode("append")
+        rows = [(context, now, i, *r, None, None, None)
+                for i, r in enumerate(observation_rows(columns, obs.get), start=1)]
+        rows += [(context, now, None, None, None, None, None, None, r["rule"], r["observed"], r["passed"])
+                 for r in rule_results.collect()]
+        (spark.createDataFrame(rows, RESULTS_SCHEMA).write.mode("append")
          .option("path", results_path).saveAsTable(results_table))
         return True
     except Exception as exc:  # publishing is best effort by design
-        log.warning("publishing quality observations for %s failed: %s", context, exc)
+        log.warning("publishing quality results for %s failed: %s", context, exc)
         return False
-
-
-def check_passed(rules: list[Rule], observed: dict[str, float]) -> dict[str, bool]:
-    """Evaluate rules against already-observed metric values (by rule text)."""
-    return {r.text: _COMPARE[r.comparison](observed[r.text], r.threshold) for r in rules}

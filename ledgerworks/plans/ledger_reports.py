@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.parse import (
+    utc_day,
     parse_amount, parse_day_first_date, round_ratio, row_margin,
 )
 from ledgerworks.operators import aggregates as agg
 from ledgerworks.operators import cleaning, ledger_checks, typed
-from ledgerworks.session import broadcast_if_small
+from ledgerworks.session import broadcast_if_small, stored
 from ledgerworks.sources.ledger import (
     EXPECTED_HEADER, LEDGER_FIELDS, load_current_ledger, read_table,
 )
@@ -263,7 +264,7 @@ def segment_totals_by_landing_month(spark: SparkSession, base_dir: str) -> DataF
     )
     monthly = (
         lines.groupBy(
-            F.trunc(F.to_date("first_landed_at"), "month").alias("landing_month"),
+            F.trunc(utc_day("first_landed_at"), "month").alias("landing_month"),
             F.col("country").alias("Country"),
             F.col("segment").alias("Segment"),
             F.col("product").alias("Product"),
@@ -343,7 +344,7 @@ def late_ledger_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current lines dated more than 90 days before their file landed."""
     d = parse_day_first_date("date")
     lines = load_current_ledger(spark, base_dir).withColumn("date", d)
-    days = F.datediff(F.to_date(F.col("landed_at")), F.col("date"))
+    days = F.datediff(utc_day("landed_at"), F.col("date"))
     return (
         lines.withColumn("days_late", days.cast("int"))
         .where(F.col("days_late") > 90)
@@ -467,8 +468,9 @@ def product_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
         clean.groupBy("product")
         .agg(F.median("_price").alias("_median"))
         .select(F.col("product").alias("m_product"),
-                F.col("_median").try_cast("decimal(12,3)").alias("median_price"))
+                F.col("_median").try_cast("decimal(24,3)").alias("median_price"))
     )
+    medians = stored(medians, "median_prices")
     joined = clean.join(
         broadcast_if_small(medians), clean["product"].eqNullSafe(medians["m_product"]), "inner"
     )
@@ -476,7 +478,7 @@ def product_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return (
         joined.where(F.col("_price").isNotNull() & (diff > F.col("median_price") * F.lit(0.5)))
         .select("id", "product", F.col("_price").try_cast("decimal(10,2)").alias("sale_price"),
-                "median_price", "file_id")
+                F.col("median_price").try_cast("decimal(12,3)").alias("median_price"), "file_id")
     )
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.parse import utc_day
 from ledgerworks.operators import alarms, logs, metrics
 from ledgerworks.session import fresh_path, fresh_table_name
 from ledgerworks.sinks.parquet import point_table_at, replace_table_files
@@ -87,7 +88,7 @@ def _cpu_rule(spark: SparkSession, base_dir: str) -> DataFrame:
 def cpu_instance_daily_alarm_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per instance and UTC day, periods spent in each alarm state."""
     states = alarms.alarm_states(_samples(spark, base_dir), _cpu_rule(spark, base_dir))
-    counts = states.groupBy("resource", F.to_date("period_start").alias("day")).agg(
+    counts = states.groupBy("resource", utc_day("period_start").alias("day")).agg(
         F.count_if(F.col("state") == alarms.ALARM).alias("alarm_periods"),
         F.count_if(F.col("state") == alarms.OK).alias("ok_periods"),
         F.count_if(F.col("state") == alarms.INSUFFICIENT).alias("insufficient_periods"),
@@ -135,7 +136,7 @@ def approx_active_instances_per_day(spark: SparkSession, base_dir: str) -> DataF
     """Approximate distinct resources and exact samples per namespace and UTC day."""
     return (
         _samples(spark, base_dir)
-        .groupBy("namespace", F.to_date("ts").alias("day"))
+        .groupBy("namespace", utc_day("ts").alias("day"))
         .agg(F.approx_count_distinct("resource", 0.02).cast("double").alias("resources"),
              F.count(F.lit(1)).alias("samples"))
     )

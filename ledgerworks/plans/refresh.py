@@ -23,7 +23,7 @@ from ledgerworks.functions.parse import AMOUNT_PATTERN, DASH_DATE_PATTERN, INTEG
 from ledgerworks.operators import aggregates as agg
 from ledgerworks.operators import cleaning
 from ledgerworks.plans.staging import StagingTables
-from ledgerworks.session import broadcast_if_small
+from ledgerworks.session import broadcast_if_small, stored
 from ledgerworks.sinks.parquet import replace_table_files
 from ledgerworks.sources.ledger import EXPECTED_HEADER, LEDGER_FIELDS
 
@@ -78,36 +78,35 @@ def refresh_segment_totals(spark: SparkSession, table: str, current: DataFrame,
     from the table.
     """
     countries = broadcast_if_small(changed_countries.select(F.col("key").alias("_c")).distinct())
-    before = (spark.table(table).join(countries, F.col("Country") == countries["_c"], "left_semi")
-              .select(*SEGMENT_PARTITIONS).distinct().collect())
     touched = current.join(countries, current["country"] == countries["_c"], "left_semi")
-    totals = agg.segment_totals(cleaning.clean_ledger(touched))
-    ordered = totals.select("Product", "TotalSales", "TotalProfit", *SEGMENT_PARTITIONS)
+    totals = stored(agg.segment_totals(cleaning.clean_ledger(touched)), "refreshed_totals")
+    before = _partitions(spark.table(table).join(countries, F.coalesce("Country", F.lit("")) == countries["_c"], "left_semi"))
     key = "spark.sql.sources.partitionOverwriteMode"
     previous_mode = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        ordered.write.insertInto(table, overwrite=True)
+        totals.select("Product", "TotalSales", "TotalProfit", *SEGMENT_PARTITIONS).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous_mode)
-    after = {(r["Country"], r["Segment"]) for r in
-             spark.table(table).join(countries, F.col("Country") == countries["_c"], "left_semi")
-             .select(*SEGMENT_PARTITIONS).distinct().collect()}
-    now = {(r["Country"], r["Segment"]) for r in ordered.select(*SEGMENT_PARTITIONS).distinct().collect()}
-    vanished = [(c, s) for c, s in ((r["Country"], r["Segment"]) for r in before)
-                if (c, s) in after and (c, s) not in now]
+    vanished = before - _partitions(totals)
     if vanished:
         specs = ", ".join(
-            f"PARTITION (Country={_sql_text(c)}, Segment={_sql_text(s)})" for c, s in vanished
+            f"PARTITION (Country={_sql_text(c)}, Segment={_sql_text(s)})" for c, s in sorted(vanished)
         )
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     spark.catalog.refreshTable(table)
-    return spark.table(table).select(*SEGMENT_PARTITIONS, "Product", "TotalSales", "TotalProfit")
+    keys = [F.coalesce(k, F.lit("")).alias(k) for k in SEGMENT_PARTITIONS]
+    return spark.table(table).select(*keys, "Product", "TotalSales", "TotalProfit")
+
+
+def _partitions(totals: DataFrame) -> set[tuple[str, str]]:
+    """Country and segment of each partition; a partition named like null holds the empty text."""
+    return {(r[0] or "", r[1] or "") for r in totals.select(*SEGMENT_PARTITIONS).distinct().collect()}
 
 
 def _sql_text(value: str) -> str:
-    """A SQL string literal for ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL literal for a partition value; the empty text is stored like null."""
+    return "null" if not value else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _header_key(c):

@@ -35,6 +35,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/ledgerworks/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, so later uses do not recompute it."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fresh_table_name(prefix: str) -> str:
     """A catalog table name no other run of the same session uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -8,6 +8,9 @@ landing, which is what every downstream report is computed over.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -83,22 +86,64 @@ def load_current_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_lines(read_table(spark, base_dir, "ledger_lines"))
 
 
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Landed ledger CSV files read by header, every field as text.
+def field_name(header: str) -> str:
+    """A header's column name in lower case with underscores (``Units Sold`` -> ``units_sold``)."""
+    return header.strip().lower().replace(" ", "_")
 
-    Padding is kept, an empty unquoted field is null and a quoted empty field
-    is the empty text, so a landed file reads back exactly as written. (The
-    parser already yields null for an unquoted empty field; the null marker is
-    set to a control character no ledger text holds so that a quoted empty
-    field is not turned into null as well.)
+
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below ``path``, one list for each different header line.
+
+    A header is the first line with a field that is a ledger column's name.
+    Only the list of files reaches the Spark driver.
     """
-    return (
+    names = "|".join(h.replace(" ", "[ _]") for h in EXPECTED_HEADER)
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("place"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"), "value",
+    )
+    headers = lines.where((F.col("start") == 0) & F.col("value").rlike(f'(?i)(^|,) *"?({names})"? *(,|$)'))
+    per_file = headers.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return [[unquote(f) for f in r["files"]] for r in per_file.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+
+
+def _read_same_header(spark: SparkSession, paths: str | list[str], base_path: str) -> DataFrame:
+    df = (
         spark.read.option("header", True)
+        .option("basePath", base_path)
+        .option("enforceSchema", False)
         .option("nullValue", "\u0001")
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
-        .csv(path)
+        .csv(paths)
     )
+    names = [field_name(c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"columns collide after normalising: {df.columns}")
+    return df.toDF(*names)
+
+
+def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landed ledger CSV files read by header, every field as text.
+
+    Files may order, spell or leave out columns differently: each header form
+    is read by itself and columns are matched by ``field_name``; a column that
+    a file lacks is null. A file without a ledger header is an error.
+
+    Padding is kept, an empty unquoted field is null and a quoted empty field
+    is the empty text, so a landed file reads back exactly as written. (The
+    parser already yields null for an unquoted empty field; the null marker is
+    set to a control character no ledger text holds so that a quoted empty
+    field is not turned into null as well.)
+    """
+    forms = files_by_header(spark, path)
+    if len(forms) <= 1:
+        return _read_same_header(spark, path, path)
+    without = len(spark.read.text(path).inputFiles()) - sum(map(len, forms))
+    if without:
+        raise ValueError(f"{without} files below {path} have no ledger header")
+    frames = [_read_same_header(spark, files, path) for files in forms]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

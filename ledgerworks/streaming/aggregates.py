@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerworks.functions.parse import utc_day
 from ledgerworks.operators import aggregates as agg
 from ledgerworks.operators import cleaning, typed
 from ledgerworks.sinks.parquet import replace_table_files
@@ -65,7 +66,7 @@ def log_level_counts_stream(records: DataFrame) -> DataFrame:
     """Distinct records per log group, UTC day and level."""
     return (
         records.dropDuplicates(["record_id"])
-        .groupBy("log_group", F.to_date("ts").alias("day"), "level")
+        .groupBy("log_group", utc_day("ts").alias("day"), "level")
         .agg(F.count(F.lit(1)).alias("records"))
     )
 
