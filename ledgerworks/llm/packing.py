@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerworks.llm.words import Ragged, WordTable, text_chunks
 from ledgerworks.session import shared_dir
@@ -111,6 +112,9 @@ CLOSING_SIGN = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]
 # Words encoded in one call, which bounds the memory its result takes.
 ENCODED_AT_ONCE = 1_000
 
+# Lower-case Latin letters: normalisation leaves such a word as it is, and it stays in one part.
+PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf])+")
+
 
 def split_words(text: bytes) -> list[bytes]:
     """Parts of a text that are encoded independently; special tokens are matched before lower-casing."""
@@ -118,14 +122,25 @@ def split_words(text: bytes) -> list[bytes]:
 
 
 def word_encoder(definition: str):
-    """Function giving the token ids of single words, for a ``WordTable``."""
+    """Function giving the token ids of single words, for a ``WordTable``.
+
+    Plain words go straight to the vocabulary's merges, in the letters that
+    stand for their bytes there; the others take all steps of the tokenizer.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
+    merge = tokenizer.model.tokenize
+    letters = {byte: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(byte))[0][0][-1] for byte in range(0xE0, 0x100)}
+    as_letters = {byte - 0x40: letter for byte, letter in letters.items()}
 
     def describe(words: list[bytes]) -> tuple[Ragged]:
         values, counts = [], []
         for a in range(0, len(words), ENCODED_AT_ONCE):
-            found = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words[a : a + ENCODED_AT_ONCE]], add_special_tokens=False)]
+            some = words[a : a + ENCODED_AT_ONCE]
+            found = [[t.id for t in merge(w.decode("latin-1").translate(as_letters))] if PLAIN_WORD.fullmatch(w) else None for w in some]
+            others = [i for i, ids in enumerate(found) if ids is None]
+            for i, e in zip(others, tokenizer.encode_batch_fast([some[i].decode() for i in others], add_special_tokens=False), strict=True):
+                found[i] = e.ids
             values.append(np.fromiter(chain.from_iterable(found), np.uint32))
             counts += map(len, found)
         return (Ragged(np.concatenate(values), np.array(counts, np.int64)),)
