@@ -68,6 +68,18 @@ def parse_integer(c: str | Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
+def parse_units(c: str | Column) -> Column:
+    """Trimmed digits as a whole number, else null."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike("^[0-9]+$"), t.try_cast("long"))
+
+
+def rounded_quotient(num: Column, den: Column) -> Column:
+    """``num / den`` as a whole number, ties away from zero, decided exactly; null for zero ``den``."""
+    whole = F.call_function("div", F.abs(num) * 2 + F.abs(den), F.when(den != 0, F.abs(den) * 2))
+    return F.when((num < 0) != (den < 0), -whole).otherwise(whole)
+
+
 def parse_day_first_date(c: str | Column) -> Column:
     """``dd-MM-yyyy`` or ``dd/MM/yyyy`` text as a date; null unless a real day."""
     t = F.trim(_col(c))

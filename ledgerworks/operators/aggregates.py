@@ -125,16 +125,20 @@ def daily_summary(staged: DataFrame, date: str = "date", category: str = "produc
 def rollup_totals(clean: DataFrame) -> DataFrame:
     """Totals per country, segment and product with every rollup level.
 
-    ``level`` is the number of keys set (3 to 0). A single shuffle carries all
-    levels; ``grouping_id`` distinguishes a rolled-up key from a null key.
+    ``level`` is the number of keys set (3 to 0). Lines are totalled once, and
+    the subtotals add up those totals; ``grouping_id`` distinguishes a
+    rolled-up key from a null key.
     """
+    totals = clean.groupBy("country", "segment", "product").agg(
+        F.count(F.lit(1)).alias("lines"), ledger_total("sales").alias("sales"), ledger_total("profit").alias("profit")
+    )
     return (
-        clean.rollup("country", "segment", "product")
+        totals.rollup("country", "segment", "product")
         .agg(
             F.grouping_id().alias("gid"),
-            F.count(F.lit(1)).alias("lines"),
-            ledger_total("sales").alias("total_sales"),
-            ledger_total("profit").alias("total_profit"),
+            F.sum("lines").alias("lines"),
+            F.sum("sales").cast("decimal(22,2)").alias("total_sales"),
+            F.sum("profit").cast("decimal(22,2)").alias("total_profit"),
         )
         .select(
             (F.lit(3) - F.bit_count("gid")).cast("int").alias("level"),

@@ -151,3 +151,25 @@ def ingestion_lag_percentiles(records: DataFrame) -> DataFrame:
         .select("log_group", "records", F.col("q")[0].alias("p50"),
                 F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
     )
+
+
+FINAL_STATES = ["SUCCEEDED", "FAILED", "STOPPED", "TIMEOUT"]
+STATE_REPORT = r"\AJob run (\S+) state: (\S+)\z"
+
+
+def run_outcomes(records: DataFrame) -> DataFrame:
+    """First report, final state and due notification of each job run.
+
+    Only the first report of a final state counts. Repeated deliveries change
+    neither minimum, so they need not be removed.
+    """
+    reports = records.where(F.col("message").rlike(STATE_REPORT)).select(
+        F.regexp_extract("message", STATE_REPORT, 1).alias("run_id"), "ts", "record_id",
+        F.regexp_extract("message", STATE_REPORT, 2).alias("state"),
+    )
+    final = F.when(F.col("state").isin(FINAL_STATES), F.struct("ts", "record_id", "state"))
+    runs = reports.groupBy("run_id").agg(F.min("ts").alias("first_report_ts"), F.min(final).alias("final"))
+    return runs.select(
+        "run_id", "first_report_ts", F.col("final.state").alias("final_state"), F.col("final.ts").alias("finished_at"),
+        F.when(F.col("final.state") == "SUCCEEDED", "success").when(F.col("final").isNotNull(), "failure").alias("notification"),
+    )

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.parse import (
-    utc_day,
-    parse_amount, parse_day_first_date, round_ratio, row_margin,
+    ledger_amount, ledger_total, parse_amount, parse_day_first_date, parse_units, round_ratio,
+    rounded_quotient, row_margin, utc_day,
 )
 from ledgerworks.operators import aggregates as agg
 from ledgerworks.operators import cleaning, ledger_checks, typed
@@ -27,6 +27,9 @@ from ledgerworks.sources.ledger import (
 # The five standard customer segments, as written in the ledger.
 STANDARD_SEGMENTS = ["Consumer", "Corporate", "Home Office", "Small Business", "Government"]
 
+# Lowest discount rate of each band in percent; a band ends where the next one starts.
+DISCOUNT_BANDS = {"None": 0, "Low": 1, "Medium": 10, "High": 20}
+
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_ledger(load_current_ledger(spark, base_dir))
@@ -598,3 +601,80 @@ def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
                 extra.alias("extra_columns"), respelled.alias("respelled"),
                 collision.alias("collision"))
     )
+
+
+def sales_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly change of sales per country and product, split into volume and price.
+
+    The volume effect values the change in units at the previous year's price;
+    the price effect is the rest, so both add up to the change. Years whose
+    previous calendar year sold nothing are left out.
+    """
+    clean = _clean(spark, base_dir).select(
+        "country", "product", F.year(parse_day_first_date("date")).alias("year"),
+        parse_units("units_sold").alias("_units"), "sales",
+    )
+    yearly = clean.dropna(subset=["year", "_units"]).groupBy("country", "product", "year").agg(
+        F.sum("_units").alias("units"), ledger_total("sales").alias("sales")
+    )
+    order = Window.partitionBy("country", "product").orderBy("year")
+    before = {f"old_{c}": F.lag(c).over(order) for c in ("year", "units", "sales")}
+    compared = yearly.withColumns(before).where((F.col("old_year") == F.col("year") - 1) & (F.col("old_units") > 0))
+    cents = rounded_quotient((F.col("units") - F.col("old_units")) * F.col("old_sales") * 100, F.col("old_units"))
+    volume = (cents.cast("decimal(22,0)") / 100).cast("decimal(22,2)")
+    change = (F.col("sales") - F.col("old_sales")).cast("decimal(22,2)")
+    return compared.select(
+        "country", "product", "year", change.alias("sales_change"), volume.alias("volume_effect"),
+        (change - volume).cast("decimal(22,2)").alias("price_effect"),
+    )
+
+
+def discount_band_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current lines whose discount band is not the one their discount rate belongs to.
+
+    The rate is discounts over gross sales in whole percent. Lines without a
+    rate or with a band outside ``DISCOUNT_BANDS`` are left out; a negative
+    rate belongs to no band.
+    """
+    rate = rounded_quotient(ledger_amount("discounts") * 100, ledger_amount("gross_sales"))
+    expected = F.lit(None).cast("string")
+    for band, lowest in DISCOUNT_BANDS.items():
+        expected = F.when(F.col("discount_rate") >= lowest, band).otherwise(expected)
+    band = F.lower(F.trim("discount_band"))
+    return (
+        load_current_ledger(spark, base_dir)
+        .where(band.isin([b.lower() for b in DISCOUNT_BANDS]))
+        .withColumn("discount_rate", rate.cast("decimal(22,0)"))
+        .withColumn("expected_band", expected)
+        .where(F.col("discount_rate").isNotNull() & ~band.eqNullSafe(F.lower("expected_band")))
+        .select("file_id", "id", "discount_band", "discount_rate", "expected_band")
+    )
+
+
+def amount_repair_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the current ledger with missing amounts filled from those they derive from.
+
+    Amounts that can be read stay as they are, even where they contradict the
+    others. ``repaired`` names the filled columns. The landed ledger is not
+    changed; the result is a table of its own in the shared folder.
+    """
+    names = ["gross_sales", "sales", "cogs", "profit"]
+    lines = load_current_ledger(spark, base_dir).select(
+        "file_id", "id", "segment", "country", "product", parse_units("units_sold").alias("_units"),
+        *[ledger_amount(c).cast("decimal(22,2)").alias(c) for c in ("sale_price", "manufacturing_price", "discounts")],
+        *[ledger_amount(c).cast("decimal(22,2)").alias(f"_{c}") for c in names],
+    )
+    derived = {
+        "gross_sales": F.col("_units") * F.col("sale_price"),
+        "sales": F.col("gross_sales") - F.col("discounts"),
+        "cogs": F.col("_units") * F.col("manufacturing_price"),
+        "profit": F.col("sales") - F.col("cogs"),
+    }
+    for name, value in derived.items():
+        lines = lines.withColumn(name, F.coalesce(f"_{name}", value.cast("decimal(22,2)")))
+    filled = F.array_compact(F.array(*[F.when(F.col(f"_{n}").isNull() & F.col(n).isNotNull(), F.lit(n)) for n in names]))
+    repaired = lines.select(
+        "file_id", "id", "segment", "country", "product", "gross_sales", "discounts", "sales", "cogs", "profit",
+        filled.alias("repaired"),
+    )
+    return stored(repaired, "repaired_ledger")

@@ -318,3 +318,57 @@ FROM p LEFT JOIN s ON s.pair = p.new_file_id"""
 LANDED_RAW_LEDGER_SQL = f"WITH {CURRENT} SELECT {FIELDS}, source_file FROM current"
 
 QUALITY_RULE_RESULTS_SQL = "SELECT 'ColumnCount > 0' AS rule, 5.0 AS observed, true AS passed"
+
+
+def units(col: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({col}), '[0-9]+') THEN TRY_CAST(trim({col}) AS BIGINT) END)"
+
+
+def quotient(num: str, den: str) -> str:
+    """Whole-number quotient of two whole numbers, ties away from zero."""
+    return f"(sign({num}) * sign({den}) * ((abs({num}) * 2 + abs({den})) // nullif(abs({den}) * 2, 0)))"
+
+
+SALES_CHANGE_DRIVERS_SQL = f"""WITH {CLEAN},
+lines AS (
+  SELECT country, product, CAST(year({day_first_date('date')}) AS INTEGER) AS y,
+         {units('units_sold')} AS u, {amount('sales', 28)} AS s FROM clean),
+yearly AS (
+  SELECT country, product, y, sum(u) AS u, CAST(sum(s) * 100 AS HUGEINT) AS s
+  FROM lines WHERE y IS NOT NULL AND u IS NOT NULL GROUP BY ALL),
+effects AS (
+  SELECT a.country, a.product, a.y, a.s - b.s AS change, {quotient('((a.u - b.u) * b.s)', 'b.u')} AS volume
+  FROM yearly a JOIN yearly b ON a.country = b.country AND a.product = b.product AND a.y = b.y + 1
+  WHERE b.u > 0)
+SELECT country, product, y AS year, change / 100 AS sales_change, volume / 100 AS volume_effect,
+       (change - volume) / 100 AS price_effect
+FROM effects"""
+
+DISCOUNT_BAND_CONSISTENCY_SQL = f"""WITH {CURRENT},
+cents AS (
+  SELECT file_id, id, discount_band, lower(trim(discount_band)) AS band,
+         CAST({amount('discounts', 28)} * 100 AS HUGEINT) * 100 AS d,
+         CAST({amount('gross_sales', 28)} * 100 AS HUGEINT) AS g FROM current),
+rated AS (SELECT *, {quotient('d', 'g')} AS rate FROM cents),
+expected AS (
+  SELECT *, CASE WHEN rate >= 20 THEN 'High' WHEN rate >= 10 THEN 'Medium'
+                 WHEN rate >= 1 THEN 'Low' WHEN rate >= 0 THEN 'None' END AS expected_band FROM rated)
+SELECT file_id, id, discount_band, rate AS discount_rate, expected_band FROM expected
+WHERE band IN ('none', 'low', 'medium', 'high') AND rate IS NOT NULL
+  AND band IS DISTINCT FROM lower(expected_band)"""
+
+AMOUNT_REPAIR_JOB_SQL = f"""WITH {CURRENT},
+a AS (
+  SELECT file_id, id, segment, country, product, {units('units_sold')} AS u,
+         {amount('sale_price', 18)} AS sp, {amount('manufacturing_price', 18)} AS mp,
+         {amount('gross_sales', 22)} AS g0, {amount('discounts', 22)} AS d, {amount('sales', 22)} AS s0,
+         {amount('cogs', 22)} AS c0, {amount('profit', 22)} AS p0 FROM current),
+b AS (SELECT *, coalesce(g0, CAST(u * sp AS DECIMAL(22,2))) AS g, coalesce(c0, CAST(u * mp AS DECIMAL(22,2))) AS c FROM a),
+e AS (SELECT *, coalesce(s0, g - d) AS s FROM b),
+f AS (SELECT *, coalesce(p0, s - c) AS p FROM e)
+SELECT file_id, id, segment, country, product, g AS gross_sales, d AS discounts, s AS sales, c AS cogs, p AS profit,
+       list_filter([CASE WHEN g0 IS NULL AND g IS NOT NULL THEN 'gross_sales' END,
+                    CASE WHEN s0 IS NULL AND s IS NOT NULL THEN 'sales' END,
+                    CASE WHEN c0 IS NULL AND c IS NOT NULL THEN 'cogs' END,
+                    CASE WHEN p0 IS NULL AND p IS NOT NULL THEN 'profit' END], lambda x: x IS NOT NULL) AS repaired
+FROM f"""

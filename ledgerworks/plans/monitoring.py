@@ -209,3 +209,8 @@ def log_ingestion_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_ingestion_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate ingestion lag percentiles per log group."""
     return logs.ingestion_lag_percentiles(_records(spark, base_dir))
+
+
+def job_run_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each job run ended and which notification is due, by its state reports in the logs."""
+    return logs.run_outcomes(_records(spark, base_dir))

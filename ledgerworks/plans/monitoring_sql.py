@@ -185,3 +185,15 @@ LOG_INGESTION_ANOMALIES_SQL = f"""WITH {DISTINCT_RECORDS}, l AS (
          (epoch_us(ingested_at) - epoch_us(ts)) / 1000000.0 AS lag_seconds FROM records)
 SELECT *, CASE WHEN lag_seconds < 0 THEN 'skew' ELSE 'late' END AS kind
 FROM l WHERE lag_seconds < 0 OR lag_seconds > 3600"""
+
+JOB_RUN_OUTCOMES_SQL = r"""WITH reports AS (
+  SELECT record_id, ts, regexp_extract(message, '^Job run (\S+) state: (\S+)$', 1) AS run_id,
+         regexp_extract(message, '^Job run (\S+) state: (\S+)$', 2) AS state
+  FROM log_records WHERE regexp_full_match(message, 'Job run \S+ state: \S+')),
+finals AS (
+  SELECT DISTINCT ON (run_id) run_id, state, ts FROM reports
+  WHERE state IN ('SUCCEEDED', 'FAILED', 'STOPPED', 'TIMEOUT') ORDER BY run_id, ts, record_id)
+SELECT r.run_id, min(r.ts) AS first_report_ts, any_value(f.state) AS final_state, any_value(f.ts) AS finished_at,
+       CASE WHEN any_value(f.state) = 'SUCCEEDED' THEN 'success'
+            WHEN any_value(f.state) IS NOT NULL THEN 'failure' END AS notification
+FROM reports r LEFT JOIN finals f ON r.run_id = f.run_id GROUP BY r.run_id"""

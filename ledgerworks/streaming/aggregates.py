@@ -37,8 +37,13 @@ def publish_complete(stream: DataFrame, table: str, root: str, checkpoint: str)
 
 
 def segment_totals_stream(lines: DataFrame) -> DataFrame:
-    """Segment totals of streamed lines, repeats removed across the whole stream."""
-    clean = cleaning.drop_incomplete(lines).select(*LEDGER_FIELDS).dropDuplicates(LEDGER_FIELDS)
+    """Segment totals of streamed lines, repeats removed across the whole stream.
+
+    The state keeps a digest of each distinct line instead of its texts. Fields
+    are named in what is digested and nulls left out, so only equal lines agree.
+    """
+    digest = F.sha2(F.to_json(F.struct(*LEDGER_FIELDS)), 256)
+    clean = cleaning.drop_incomplete(lines).withColumn("digest", digest).dropDuplicates(["digest"])
     return agg.segment_totals(clean)
 
 
@@ -77,5 +82,3 @@ def run_to_end(query: StreamingQuery) -> None:
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {exc}")
-
-
