@@ -17,11 +17,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.words import Ragged, WordTable, owners, sums, text_chunks
-from ledgerworks.session import broadcast_if_small, fresh_path
+from ledgerworks.llm.words import Ragged, WordTable, in_fold, owners, sums, text_chunks
+from ledgerworks.session import broadcast_if_small, fresh_path, stored
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
+# Share of the texts labelled good that the bands may reject, and how many such texts it takes to tell it.
+GOOD_LOST = 0.005
+LEAST_GOOD = 1_000
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -101,31 +104,62 @@ def measure_texts(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.select("doc_id", "text", language.alias("lang")).mapInArrow(run, schema)
 
 
-def apply_rules(docs: DataFrame, model_file: str, width: float = 8.0, least_texts: int = 50) -> DataFrame:
+def _with_distance(measured: DataFrame, least_texts: int) -> DataFrame:
+    """Add ``distance``: how many interquartile ranges a text lies outside the quartiles of its class, by its worst measure.
+
+    The class is that of the text's language and length. One of fewer than
+    ``least_texts`` texts borrows the quartiles of its language, or else those
+    of all texts; without so many texts at all the distance is 0.
+    """
+    quartiles = F.struct(*(F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES))
+    levels = measured.where("not base_failed").rollup("lang", "length").agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("texts"), quartiles.alias("band"))
+    levels = stored(levels.where(F.col("texts") >= least_texts), "bands")
+    placed = measured
+    for level, keys in enumerate((["lang", "length"], ["lang"])):
+        bands = levels.where(F.col("level") == level).select(*keys, F.col("band").alias(f"band_{level}"))
+        placed = placed.join(broadcast_if_small(bands), keys, "left")
+    placed = placed.join(F.broadcast(levels.where("level = 3").select(F.col("band").alias("band_3"))), how="left")
+    placed = placed.withColumn("band", F.coalesce("band_0", "band_1", "band_3"))
+    distances = []
+    for m in MEASURES:
+        low, high = F.col("band")[m][0], F.col("band")[m][1]
+        distances.append(F.greatest(low - F.col(m), F.col(m) - high) / F.greatest(high - low, 0.02 * F.abs(high), F.lit(0.002)))
+    return placed.withColumn("distance", F.greatest(*distances, F.lit(0.0)))
+
+
+def learned_width(measured: DataFrame, labels: DataFrame) -> float | None:
+    """The distance that all but GOOD_LOST of the texts labelled good keep within; none with fewer than LEAST_GOOD of them.
+
+    Texts of the held-out fold take no part. The share lost of a few texts would
+    be decided by the oddest one.
+    """
+    good = labels.where((F.col("quality") == 1) & ~in_fold(F.col("doc_id"))).select("doc_id").distinct()
+    texts, width = measured.where("not base_failed").join(good, "doc_id", "left_semi").agg(F.count(F.lit(1)), F.percentile_approx("distance", 1 - GOOD_LOST, 10_000)).first()
+    return width if texts >= LEAST_GOOD else None
+
+
+def apply_rules(docs: DataFrame, model_file: str, labels: DataFrame | None = None, width: float = 2.5, least_texts: int = 50) -> DataFrame:
     """The measures of every document with ``base_failed`` and ``kept``.
 
     A text fails the base rules with fewer than 20 words or with more than 30 %
     of its words in repeated windows. The others are kept unless a measure lies
-    more than ``width`` interquartile ranges outside the quartiles of the texts
-    of the same language (null is one) and length class. Classes with fewer
-    than ``least_texts`` texts have no bands.
+    too many interquartile ranges outside the quartiles of the texts of the same
+    language (null is one) and length; small classes use those of more texts.
+    How many follows from ``labels(doc_id, quality)``; without enough texts
+    labelled good it is ``width``.
     """
     spark = docs.sparkSession
     path = fresh_path(spark, "rules")
     measure_texts(docs, model_file).write.parquet(path)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = spark.read.parquet(path).withColumns({"base_failed": failed, "length": F.floor(F.log2(F.col("n_words") + 1)), "lang": F.coalesce("lang", F.lit(""))})
-    bands = measured.where("not base_failed").groupBy("lang", "length").agg(
-        F.count(F.lit(1)).alias("texts"), *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in MEASURES)
-    ).where(F.col("texts") >= least_texts)
-    outside = F.lit(False)
-    for m in MEASURES:
-        low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[1]
-        room = width * F.greatest(high - low, 0.02 * F.abs(high), F.lit(0.002))
-        outside = outside | F.coalesce((F.col(m) < low - room) | (F.col(m) > high + room), F.lit(False))
-    return measured.join(broadcast_if_small(bands), ["lang", "length"], "left").select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~outside).alias("kept"), *MEASURES)
+    placed = _with_distance(measured, least_texts)
+    learned = learned_width(placed, labels) if labels is not None else None
+    kept = ~F.col("base_failed") & (F.col("distance") <= (width if learned is None else learned))
+    return placed.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), *MEASURES)
 
 
 def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule counts and verdicts for the documents table, by ``$TOKENIZER_DIR/piece_bpe_32k.model``."""
-    return apply_rules(spark.read.parquet(f"{base_dir}/documents.parquet"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    """Rule counts and verdicts for the documents table, by its labels and ``$TOKENIZER_DIR/piece_bpe_32k.model``."""
+    docs, labels = (spark.read.parquet(f"{base_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return apply_rules(docs, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", labels)

@@ -119,6 +119,26 @@ def test_rule_counts_equal_a_plain_count(spark):
         assert row["kept"] == (len(words) >= 20 and 100 * len(repeated) <= 30 * len(words))
 
 
+def test_garbled_texts_are_rejected(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    truth = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    judged = [(truth[r["doc_id"]], r["kept"]) for r in rules.text_quality(spark, folder).collect() if r["doc_id"] in truth and not r["base_failed"]]
+    assert np.mean([kept for good, kept in judged if good]) >= 0.98
+    assert np.mean([kept for good, kept in judged if not good]) <= 0.5
+
+
+def test_small_classes_borrow_the_bands_of_others(spark):
+    rng = random.Random(2)
+    words = "the house of his old friend was near a small river and they often walked there in summer with some other people".split()
+    texts = [("en", " ".join(rng.choices(words, k=40))) for _ in range(80)]
+    # Deliberately corrupted text, made up for this test: alone in its language, and alone in its length.
+    texts += [("xx", " ".join(f"q{i}$$$%%%&&&\u0e5b" for i in range(40))), ("en", " ".join(f"q{i}$$$%%%&&&\u0e5b" for i in range(900)))]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    found = {r["doc_id"]: r["kept"] for r in rules.apply_rules(docs, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").collect()}
+    assert not found[80] and not found[81]
+    assert sum(found.values()) >= 78
+
+
 def test_license_notices(spark):
     filler = " ".join(f"word{i}" for i in range(300))
     mit = licenses.TEMPLATES["MIT"][1]
