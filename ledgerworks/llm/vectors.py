@@ -1,7 +1,10 @@
 """Embedding near-duplicates by NN-descent.
 
 Vectors start with neighbours from a few random groupings. In each round every
-vector introduces its neighbours to each other, and each keeps the nearest.
+vector introduces its neighbours to each other, and each keeps the nearest,
+until hardly any list changes. A sample of vectors is compared with all others;
+while the lists lack too many of the links found so, more groupings are added.
+
 Neighbours above the threshold connect vectors into components. A list full of
 such neighbours is saturated and may hide links, so its component is compared
 as a whole, in blocks, which enlarges the list to all it can hold.
@@ -23,7 +26,11 @@ from ledgerworks.session import fresh_path, shared_dir
 NEIGHBOURS = 12
 GROUPINGS = 6
 GROUP_VECTORS = 500
-ROUNDS = 2
+LEAST_ROUNDS = 2
+# Share of new links in a round at which the lists count as settled.
+SETTLED = 0.01
+AUDITED_VECTORS = 1_000
+RECALL = 0.99
 BLOCK_VECTORS = 2_000
 LINKS = "a long, b long, cosine double"
 
@@ -53,32 +60,32 @@ def _matrix(units: pd.Series) -> np.ndarray:
     return out
 
 
-def _nearest(nodes: np.ndarray, vectors: np.ndarray, keep: int) -> pd.DataFrame:
-    """The ``keep`` nearest others of each vector of a group."""
+def _nearest(nodes: np.ndarray, vectors: np.ndarray, apart: np.ndarray, keep: int) -> pd.DataFrame:
+    """The ``keep`` nearest others of each vector, of those with another number in ``apart``."""
     if len(nodes) < 2:
         return pd.DataFrame({"a": [], "b": [], "cosine": []}).astype({"a": "int64", "b": "int64"})
     cosines = vectors @ vectors.T
-    np.fill_diagonal(cosines, -2)
+    cosines[apart[:, None] == apart] = -2
     keep = min(keep, len(nodes) - 1)
     best = np.argpartition(-cosines, keep - 1, axis=1)[:, :keep]
     rows = np.repeat(np.arange(len(nodes)), keep)
-    return pd.DataFrame({"a": nodes[rows], "b": nodes[best.ravel()], "cosine": cosines[rows, best.ravel()]})
+    found = pd.DataFrame({"a": nodes[rows], "b": nodes[best.ravel()], "cosine": cosines[rows, best.ravel()]})
+    return found[found["cosine"] > -2]
 
 
 def _group_nearest(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.drop_duplicates("node")
-    return _nearest(rows["node"].to_numpy(), _matrix(rows["unit"]), NEIGHBOURS)
+    return _nearest(rows["node"].to_numpy(), _matrix(rows["unit"]), rows["apart"].to_numpy(), NEIGHBOURS)
 
 
 def _keep_nearest(links: DataFrame) -> DataFrame:
     """The best NEIGHBOURS links of each vector; equal cosines go by id."""
-    best = links.distinct().groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS).alias("l"))
+    best = links.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS).alias("l"))
     return best.select("a", F.explode("l").alias("l")).select("a", "l.b", "l.cosine")
 
 
-def neighbour_graph(vectors: DataFrame) -> DataFrame:
-    """Approximate nearest neighbours ``a, b, cosine`` of ``vectors(node, unit)``."""
-    total = vectors.count()
+def _grouped_neighbours(vectors: DataFrame, total: int, draw: int) -> DataFrame:
+    """Nearest neighbours within GROUPINGS random groupings; each ``draw`` has its own."""
     bits = max(int(np.ceil(np.log2(max(total, 1) / GROUP_VECTORS))), 0)
 
     def group(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,27 +94,85 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
             lengths = rows["unit"].map(len)
             for size in lengths.unique():
                 here = np.flatnonzero(lengths == size)
-                planes = np.random.default_rng(size).normal(size=(size // 8, GROUPINGS * bits))
+                planes = np.random.default_rng([size, draw]).normal(size=(size // 8, GROUPINGS * bits))
                 signs = (_matrix(rows["unit"].iloc[here]) @ planes > 0).reshape(len(here), GROUPINGS, bits)
                 codes[here] = signs @ (1 << np.arange(bits)) if bits else 0
-            yield pd.concat([pd.DataFrame({"grouping": g, "code": codes[:, g], "node": rows["node"], "unit": rows["unit"]}) for g in range(GROUPINGS)])
+            yield pd.concat([rows.assign(grouping=draw * GROUPINGS + g, code=codes[:, g]) for g in range(GROUPINGS)])
 
-    placed = vectors.mapInPandas(group, "grouping int, code long, node long, unit binary")
+    placed = vectors.mapInPandas(group, "grouping int, code long, node long, unit binary, apart long")
     # Unevenly filled groups are divided at random into parts of bounded size.
     counts = placed.groupBy("grouping", "code").agg(F.count(F.lit(1)).alias("size"))
     parts = F.ceil(F.col("size") / (2 * GROUP_VECTORS))
     even = placed.join(counts, ["grouping", "code"]).withColumn("part", F.pmod(F.xxhash64("node", "grouping"), parts))
-    graph = _keep_nearest(even.groupBy("grouping", "code", "part").applyInPandas(_group_nearest, LINKS)).checkpoint()
-    for _ in range(ROUNDS):
+    return even.groupBy("grouping", "code", "part").applyInPandas(_group_nearest, LINKS)
+
+
+def _settle(graph: DataFrame, vectors: DataFrame, threshold: float, inner: DataFrame | None) -> DataFrame:
+    """Let neighbours introduce each other until hardly any link at or above the threshold is new."""
+    rounds = 0
+    while True:
         # Each vector introduces its neighbours; those that many chose introduce a random share of them.
-        back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")
+        back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"))
         chosen = back.groupBy("a").agg(F.count(F.lit(1)).alias("times"))
-        some = back.join(chosen, "a").where(F.pmod(F.xxhash64("a", "b"), F.col("times")) < NEIGHBOURS)
-        met = graph.select("a", "b").union(some.select("a", "b")).union(vectors.select(F.col("node").alias("a"), F.col("node").alias("b"))).distinct()
-        local = met.join(vectors.withColumnRenamed("node", "b"), "b").select("a", F.col("b").alias("node"), "unit")
+        some = back.join(chosen, "a").where(F.pmod(F.xxhash64("a", "b", F.lit(rounds)), F.col("times")) < NEIGHBOURS)
+        met = graph.select("a", "b").union(some.select("a", "b")).union(vectors.select(F.col("node").alias("a"), F.col("node").alias("b")))
+        if inner is not None:
+            met = met.union(inner.select("a", "b"))
+        local = met.distinct().join(vectors.withColumnRenamed("node", "b"), "b").select("a", F.col("b").alias("node"), "unit", "apart")
         found = local.groupBy("a").applyInPandas(_group_nearest, LINKS)
-        graph = _keep_nearest(graph.union(found)).checkpoint()
-    return graph
+        better = _keep_nearest(graph.union(found)).checkpoint()
+        known = graph.select("a", "b", F.lit(1).alias("known"))
+        links, old = better.where(F.col("cosine") >= threshold).join(known, ["a", "b"], "left").agg(F.count(F.lit(1)), F.count("known")).first()
+        graph, rounds = better, rounds + 1
+        if rounds >= LEAST_ROUNDS and links - old <= SETTLED * links:
+            return graph
+
+
+def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``a, near``: how many links a list should hold, for a sample of vectors compared with all."""
+    asked = vectors.orderBy(F.xxhash64("node"), "node").limit(AUDITED_VECTORS).toPandas()
+    shared = vectors.sparkSession.sparkContext.broadcast(asked)
+    least = threshold + 1e-9  # a cosine on the threshold may round to either side
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        asked = shared.value
+        for rows in parts:
+            for i in range(0, len(rows), BLOCK_VECTORS):
+                some = rows.iloc[i : i + BLOCK_VECTORS]
+                both = _matrix(pd.concat([asked["unit"], some["unit"]]))
+                close = both[: len(asked)] @ both[len(asked) :].T >= least
+                close &= asked["apart"].to_numpy()[:, None] != some["apart"].to_numpy()
+                yield pd.DataFrame({"a": asked["node"], "near": close.sum(1)}).query("near > 0")
+
+    counts = vectors.mapInPandas(run, "a long, near long").groupBy("a").agg(F.sum("near").alias("near"))
+    return counts.select("a", F.least("near", F.lit(NEIGHBOURS)).alias("near")).checkpoint()
+
+
+def neighbour_graph(vectors: DataFrame, threshold: float, inner: DataFrame | None = None) -> DataFrame:
+    """Approximate nearest neighbours ``a, b, cosine`` of ``vectors(node, unit, apart)``.
+
+    Only vectors with different ``apart`` become neighbours. Links ``inner(a, b)``
+    between others help to find them. Of the links at or above the threshold
+    that the lists of audited vectors can hold, at least RECALL are found.
+    """
+    total = vectors.count()
+    expected = _audit(vectors, threshold)
+    wanted = expected.agg(F.sum("near")).first()[0] or 0
+    graph, draw = None, 0
+    while True:
+        found = _grouped_neighbours(vectors, total, draw)
+        graph = _settle(_keep_nearest(found if graph is None else graph.union(found)).checkpoint(), vectors, threshold, inner)
+        listed = graph.where(F.col("cosine") >= threshold).join(F.broadcast(expected), "a").groupBy("a").agg(F.least(F.count(F.lit(1)), F.max("near")).alias("listed"))
+        if (listed.agg(F.sum("listed")).first()[0] or 0) >= RECALL * wanted:
+            return graph
+        draw += 1
+
+
+def linked_groups(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``node, component`` of the vectors ``(node, unit)`` that link with another one."""
+    close = F.col("cosine") >= threshold
+    links = neighbour_graph(vectors.select("node", "unit", F.col("node").alias("apart")), threshold).where(close).select("a", "b")
+    return components(links)
 
 
 def _count_links(threshold: float):
@@ -137,8 +202,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     equal = every.where(F.col("unit").isNotNull()).groupBy("mark").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("copies"))
     vectors = every.join(equal, (every["node"] == equal["first"]) & (every["mark"] == equal["mark"])).select("node", "unit", "copies").dropDuplicates(["node"]).checkpoint()
 
-    near = neighbour_graph(vectors.select("node", "unit")).where(F.col("cosine") >= threshold)
-    groups = components(near.select("a", "b")).withColumnRenamed("component", "group")
+    groups = linked_groups(vectors.select("node", "unit"), threshold).withColumnRenamed("component", "group").checkpoint()
     members = vectors.join(groups, "node")
     sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
     members = members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ledgerworks.llm import vectors
 from ledgerworks.llm.graph import components
 from ledgerworks.llm.ngrams import ngram_groups
 from ledgerworks.llm.vectors import near_duplicates
@@ -84,3 +85,16 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     right = sum(found[i]["n_links"] == close[i].sum() and found[i]["component_id"] == expected[i] for i in range(len(values)))
     assert right >= 0.99 * len(values)
     assert sum(r["n_links"] for r in found.values()) <= close.sum()
+
+
+def test_groupings_are_added_until_links_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "GROUPINGS", 1)
+    monkeypatch.setattr(vectors, "GROUP_VECTORS", 20)
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(1_000, 64))
+    values = np.concatenate([base, base + rng.normal(size=base.shape) * 0.4])
+    unit = values / np.linalg.norm(values, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum() - len(unit)
+    found = near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>"))
+    assert links > 1_000
+    assert found.agg({"n_links": "sum"}).first()[0] >= 0.97 * links
