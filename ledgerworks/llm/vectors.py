@@ -6,8 +6,10 @@ until hardly any list changes. A sample of vectors is compared with all others;
 while the lists lack too many of the links found so, more groupings are added.
 
 Neighbours above the threshold connect vectors into components. A list full of
-such neighbours is saturated and may hide links, so its component is compared
-as a whole, in blocks, which enlarges the list to all it can hold.
+such neighbours is saturated and may hide links. Vectors with such lists are
+searched again for neighbours outside their component, until no link joins two
+components. Then each component is compared as a whole, in blocks, which gives
+all links of its vectors.
 """
 
 from __future__ import annotations
@@ -172,7 +174,19 @@ def linked_groups(vectors: DataFrame, threshold: float) -> DataFrame:
     """``node, component`` of the vectors ``(node, unit)`` that link with another one."""
     close = F.col("cosine") >= threshold
     links = neighbour_graph(vectors.select("node", "unit", F.col("node").alias("apart")), threshold).where(close).select("a", "b")
-    return components(links)
+    groups = components(links)
+    # A link is missing from both lists only when both are full of closer vectors.
+    full = links.groupBy("a").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= NEIGHBOURS).select("a").checkpoint()
+    inner = links.join(full, "a", "left_semi")
+    while True:
+        dense = vectors.join(full.withColumnRenamed("a", "node"), "node").join(groups, "node").select("node", "unit", F.col("component").alias("apart")).checkpoint()
+        if dense.select("apart").distinct().count() < 2:
+            return groups
+        between = neighbour_graph(dense, threshold, inner).where(close).select("a", "b")
+        if between.isEmpty():
+            return groups
+        links = links.union(between)
+        groups = components(links)
 
 
 def _count_links(threshold: float):

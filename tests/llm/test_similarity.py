@@ -87,6 +87,17 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert sum(r["n_links"] for r in found.values()) <= close.sum()
 
 
+def test_links_between_dense_groups(spark):
+    rng = np.random.default_rng(4)
+    centres = np.zeros((2, 32))
+    centres[0, 0], centres[1, :2] = 1, (0.94, np.sqrt(1 - 0.94**2))
+    values = np.repeat(centres, 20, axis=0) + rng.normal(size=(40, 32)) * 0.01
+    unit = values / np.linalg.norm(values, axis=1)[:, None]
+    assert (unit @ unit.T).min() >= 0.9
+    found = near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(39, 0)}
+
+
 def test_groupings_are_added_until_links_are_found(spark, monkeypatch):
     monkeypatch.setattr(vectors, "GROUPINGS", 1)
     monkeypatch.setattr(vectors, "GROUP_VECTORS", 20)
