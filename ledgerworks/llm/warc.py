@@ -16,7 +16,7 @@ import hashlib
 import pickle
 import uuid
 import zlib
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -77,16 +77,17 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write one record per row of ``pages(page_id, url, html)``; return the captures.
 
     Of equal payloads of at least 100 bytes, the page with the smallest id is
-    stored and the others refer to it. A null html is an empty payload. Pages
+    stored and the others refer to it. Rows may share an id. A null html is an empty payload. Pages
     without an id could not be named by any record and are not archived.
     """
     shared_dir(pages.sparkSession)
     store, top = _store(folder)
     store.create_dir(top, recursive=True)
     own = pages.where(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    digests = own.where(F.length("payload") >= LEAST_REVISIT_BYTES).select("page_id", F.sha2("payload", 256).alias("digest"))
+    own = own.withColumn("digest", F.sha2("payload", 256))
+    digests = own.where(F.length("payload") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
-    again = digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct().checkpoint()
+    again = digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct().checkpoint()
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, top = _store(folder)
@@ -95,15 +96,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         with store.open_output_stream(f"{top}/{name}", compression=None) as out:
             for rows in parts:
                 found = []
-                for page_id, url, key, payload, refers_to in zip(rows["page_id"], rows["url"], rows["url_key"], rows["payload"], rows["refers_to"], strict=True):
-                    payload = bytes(payload)
-                    data = gzip.compress(_record(page_id, url, payload, hashlib.sha256(payload).hexdigest(), None if pd.isna(refers_to) else int(refers_to)), 5, mtime=0)
+                for page_id, url, key, payload, digest, refers_to in zip(*(rows[c] for c in ("page_id", "url", "url_key", "payload", "digest", "refers_to")), strict=True):
+                    data = gzip.compress(_record(page_id, url, bytes(payload), digest, None if pd.isna(refers_to) else int(refers_to)), 5, mtime=0)
                     out.write(data)
                     found.append((page_id, key, name, at, len(data)))
                     at += len(data)
                 yield pd.DataFrame(found, columns=["page_id", "url_key", "file", "start", "size"])
 
-    joined = own.withColumn("url_key", url_key(F.col("url"))).join(broadcast_if_small(again), "page_id", "left")
+    joined = own.withColumn("url_key", url_key(F.col("url"))).join(broadcast_if_small(again), ["page_id", "digest"], "left")
     return joined.mapInPandas(run, CAPTURES).checkpoint()
 
 
@@ -150,7 +150,7 @@ def find_captures(wanted: DataFrame, directory: DataFrame, folder: str) -> DataF
             for key, page_id in zip(rows["url_key"], rows["page_id"], strict=True):
                 any_page = pd.isna(page_id)
                 low = (key, -(1 << 63)) if any_page else (key, int(page_id))
-                i = max(bisect_right(firsts, low) - 1, 0)
+                i = max(bisect_left(firsts, low) - 1, 0)  # equal captures may begin in the block before
                 while i < len(blocks) and firsts[i] <= ((key, (1 << 63) - 1) if any_page else low):
                     if loaded[0] != i:
                         with store.open_input_file(f"{top}/{blocks[i][2]}") as file:

@@ -34,6 +34,20 @@ def test_lookup_by_url_over_many_blocks(spark, tmp_path):
     assert sorted(r["page_id"] for r in warc.read_records(places, folder).collect()) == list(range(1, 9_000, 3))
 
 
+def test_repeated_rows_over_many_blocks_all_come_back(spark, tmp_path):
+    pages = spark.range(5_000).select(F.lit(7).cast("long").alias("page_id"), F.lit("https://site.example/a").alias("url"), F.lit("x").alias("html"))
+    assert warc.archive_pages(pages, f"file://{tmp_path}/warc").count() == 5_000
+
+
+def test_pages_sharing_an_id_keep_their_own_payloads(spark, tmp_path):
+    copied, single = "<p>" + "x" * 200, "<p>" + "y" * 300
+    pages = spark.createDataFrame([(1, "https://a.org", copied), (2, "https://b.org", copied), (2, "https://b.org", single)], "page_id long, url string, html string")
+    found = warc.archive_pages(pages, f"file://{tmp_path}/warc").collect()
+    sizes = sorted((r["page_id"], r["record_type"], r["payload_bytes"], r["payload_digest"]) for r in found)
+    digest = {t: hashlib.sha256(t.encode()).hexdigest() for t in (copied, single)}
+    assert sizes == [(1, "response", 203, digest[copied]), (2, "response", 303, digest[single]), (2, "revisit", 203, digest[copied])]
+
+
 def test_rules_and_hosts(spark):
     cases = [
         ("https://Shop.Example.com/en/x?q=1", "shop.example.com", "/en/x", "example.com/en/", "block"),
