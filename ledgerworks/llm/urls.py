@@ -1,7 +1,9 @@
 """URL filter: listed rules first, gradient-boosted trees for the rest.
 
-Rules name a host and the start of a path. The urls that they block are also
-the examples from which the trees learn to tell similar ones by their spelling. Everything is built from DataFrame expressions and Spark's own trees.
+Rules name a host and the start of a path. The trees learn from labelled urls to
+tell others by their spelling; what a rule decides teaches them nothing, since
+it need not show in the spelling. Everything is built from DataFrame expressions
+and Spark's own trees.
 """
 
 from __future__ import annotations
@@ -17,6 +19,18 @@ from ledgerworks.session import shared_dir
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 FEATURES = ["length", "host_length", "depth", "labels", "digit_share", "entropy", "parameters", "hyphens", "suffix_blocked", "suffix_seen"]
+# Host names of both kinds; the ready-made job learns from urls composed of them.
+EXAMPLE_HOSTS = {
+    "block": [
+        "online-casino", "poker-bonus", "win-big", "slots-4u", "buy-pills", "cheap-meds", "diet-fast", "xxx-cams", "hot-dates", "adult-chat",
+        "click-ads", "track-pixel", "ad-server", "link-farm", "seo-boost", "free-money", "easy-loans", "crypto-gains", "fake-watches", "get-rich",
+    ],
+    "allow": [
+        "news", "library", "museum", "weather", "recipes", "history", "gardening", "university", "physics", "travel",
+        "cityhall", "theatre", "bookshop", "railways", "astronomy", "cooking", "school", "hospital", "orchestra", "open-data",
+    ],
+}
+FOLDS = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,39 +72,62 @@ def with_lexical_features(urls: DataFrame) -> DataFrame:
     })
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, max_labelled: int = 10_000, trees: int = 10, depth: int = 3) -> DataFrame:
+def example_urls(spark: SparkSession) -> DataFrame:
+    """Labelled urls ``url, label``: each of EXAMPLE_HOSTS with the same prefixes, suffixes and paths."""
+    def each(*values: str) -> Column:
+        return F.explode(F.array(*map(F.lit, values)))
+
+    named = reduce(DataFrame.union, (spark.range(1).select(F.lit(label).alias("label"), each(*names).alias("name")) for label, names in EXAMPLE_HOSTS.items()))
+    parts = {
+        "start": ("http://", "https://www.", "https://m.", "http://blog."), "end": (".example.com", ".example.net", ".example.org"),
+        "rest": ("", "/en/7", "/de/4033.html", "/fr/1837/", "/es/52?page=2&ref=x", "/a/b/9462#top"),
+    }
+    for part, values in parts.items():
+        named = named.withColumn(part, each(*values))
+    return named.select(F.concat("start", "name", "end", "rest").alias("url"), "label")
+
+
+def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, labelled: DataFrame | None = None, max_labelled: int = 10_000, trees: int = 10, depth: int = 3) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for each row of ``pages(page_id, url)``.
 
-    The trees learn from at most ``max_labelled`` urls, chosen by a hash: those
-    that a rule blocks against all others. Urls without a rule count among the
-    others, so that a suffix of which only a part is listed is not blocked as a
-    whole. Without both kinds there is nothing to learn, and urls without a
-    rule are allowed.
+    The trees learn from ``labelled(url, label)``, with labels ``block`` and
+    ``allow``: of each at most half of ``max_labelled`` urls, chosen by a hash.
+    Without both kinds there is nothing to learn, and urls without a rule are
+    allowed.
     """
     judged = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     judged = judged.withColumn("rule", matching_rule(rules))
     by_rule = reduce(lambda found, r: found.when(F.col("rule") == r, F.lit(rules[r])), rules, F.when(F.lit(False), F.lit("")))
     judged = judged.withColumn("by_rule", by_rule)
-    chosen = judged.orderBy(F.xxhash64("page_id", "url"), "page_id").limit(max_labelled)
+    only_rules = judged.select("page_id", "host", "path", "rule", F.coalesce("by_rule", F.lit("allow")).alias("verdict"))
+    if labelled is None:
+        return only_rules
     shared_dir(pages.sparkSession)
-    labelled = with_lexical_features(chosen).withColumn("label", F.coalesce(F.col("by_rule") == "block", F.lit(False)).cast("double")).checkpoint()
-    if labelled.select("label").distinct().count() < 2:
-        return judged.select("page_id", "host", "path", "rule", F.coalesce("by_rule", F.lit("allow")).alias("verdict"))
-
-    suffixes = F.broadcast(labelled.groupBy("suffix").agg(F.avg("label").alias("suffix_blocked"), F.log1p(F.count(F.lit(1))).alias("suffix_seen")))
-    overall = labelled.agg(F.avg("label")).first()[0]
+    known = labelled.where("url is not null").select("url", "label").distinct()
+    block, allow = (known.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(max_labelled // 2) for label in ("block", "allow"))
+    examples = block.union(allow).select("url", (F.col("label") == "block").cast("double").alias("label"), host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    examples = with_lexical_features(examples).withColumn("fold", F.pmod(F.xxhash64("host"), F.lit(FOLDS))).checkpoint()
+    if examples.select("label").distinct().count() < 2:
+        return only_rules
+
+    overall = examples.agg(F.avg("label")).first()[0]
+    totals = examples.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count(F.lit(1)).alias("seen"))
+    own = examples.groupBy("suffix", "fold").agg(F.sum("label").alias("own_blocked"), F.count(F.lit(1)).alias("own_seen"))
+    # An example's own fold is left out of the figures on its suffix, which would give its label away.
+    others = own.join(totals, "suffix").select("suffix", "fold", (F.col("blocked") - F.col("own_blocked")).alias("blocked"), (F.col("seen") - F.col("own_seen")).alias("seen"))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
 
-    def features(urls: DataFrame) -> DataFrame:
-        known = urls.join(suffixes, "suffix", "left")
-        return assemble.transform(known.fillna({"suffix_blocked": overall, "suffix_seen": 0.0}))
+    def features(urls: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+        found = urls.join(F.broadcast(counts), keys, "left")
+        share = F.when(F.col("seen") > 0, F.col("blocked") / F.col("seen")).otherwise(overall)
+        return assemble.transform(found.withColumns({"suffix_blocked": share, "suffix_seen": F.log1p(F.coalesce("seen", F.lit(0)))}))
 
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(features(labelled).select("features", "label"))
-    scored = model.transform(features(with_lexical_features(judged)))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(features(examples, others, ["suffix", "fold"]).select("features", "label"))
+    scored = model.transform(features(with_lexical_features(judged), totals, ["suffix"]))
     learned = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("by_rule", learned).alias("verdict"))
 
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdict on every url of the pages table."""
-    return filter_urls(spark.read.parquet(f"{base_dir}/pages.parquet"))
+    """Verdict on every url of the pages table, by RULES and trees that learned from ``example_urls``."""
+    return filter_urls(spark.read.parquet(f"{base_dir}/pages.parquet"), labelled=example_urls(spark))

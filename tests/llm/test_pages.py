@@ -65,3 +65,19 @@ def test_rules_and_hosts(spark):
     assert found == {i: c[1:] for i, c in enumerate(cases)}
     only_allowed = urls.filter_urls(pages.where("page_id = 1 or page_id = 9"))
     assert {r["verdict"] for r in only_allowed.collect()} == {"allow"}
+
+
+def test_trees_judge_held_out_urls(spark):
+    # Some hosts of each kind are kept from training.
+    held = F.pmod(F.xxhash64(F.regexp_extract("url", r"([a-z0-9-]+)\.example", 1)), F.lit(4)) == 0
+    known = urls.example_urls(spark).withColumn("held", held)
+    asked = known.where("held").withColumn("page_id", F.monotonically_increasing_id())
+    truth = {r["url"].split("/")[2]: r["label"] for r in asked.collect()}
+    found = urls.filter_urls(asked, {}, known.where("not held")).collect()
+    assert set(truth.values()) == {"block", "allow"}
+    assert sum(r["verdict"] == truth[r["host"]] for r in found) >= 0.85 * len(found)
+
+
+def test_urls_without_a_rule_are_judged_by_the_trees(spark, data_root):
+    found = [r for r in urls.url_verdicts(spark, str(data_root / "sf0.01")).collect() if r["rule"] is None]
+    assert 0 < sum(r["verdict"] == "block" for r in found) < 0.2 * len(found)
