@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerworks.llm.language import keep_identified, train_languages
 from ledgerworks.llm.ngrams import ngram_groups
@@ -25,14 +26,20 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def accept_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    return keep_identified(docs, train_languages(docs))
+    """Documents whose language can be told, each with a ``row_key`` of its own, which is fixed once written."""
+    return keep_identified(docs, train_languages(docs)).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies (5-word n-grams, 80 % alike)."""
-    firsts = ngram_groups(docs, size=5, percent=80).where("doc_id = component_id")
-    return docs.join(firsts.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near copies (5-word n-grams, 80 % alike).
+
+    The one with the smallest id stays, rows without an id coming last. Rows are
+    told apart by ``row_key``, so different texts may share an id or have none.
+    """
+    groups = ngram_groups(docs.select(F.col("row_key").alias("doc_id"), "text"), size=5, percent=80).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    firsts = docs.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return docs.join(firsts, "row_key", "left_semi").drop("row_key")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -159,3 +159,12 @@ def test_pipeline_drops_copies_and_packs_the_rest(spark, small):
     assert 0.5 * docs.count() < len(kept) < docs.count()
     repeated = docs.groupBy("text").agg({"doc_id": "max", "*": "count"}).where("`count(1)` > 1").collect()
     assert repeated and not kept & {r["max(doc_id)"] for r in repeated}
+
+
+def test_only_near_copies_are_dropped(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(0, 5, first), (1, 2, first), (2, 2, second), (3, None, third), (4, None, first), (5, None, None)]
+    docs = spark.createDataFrame(rows, "row_key long, doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {tuple(r) for r in kept} == {(2, first), (2, second), (None, third), (None, None)}
+    assert len(kept) == 4
