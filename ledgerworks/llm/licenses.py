@@ -4,7 +4,7 @@ Overlapping windows of a text are looked up by the bands of their MinHash
 signatures among signatures of the license templates. Enough bands are used
 that a window holding a notice almost surely shares one. The retrieved
 template is then compared exactly: the share of its 5-word shingles that the
-window contains decides.
+window contains decides, and its version numbers must all be there.
 """
 
 from __future__ import annotations
@@ -27,14 +27,21 @@ MISSED = 1e-4
 
 # Short license notices as they stand in published works, by SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "LGPL-2.1": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version."],
+    "LGPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 EDGES = re.compile(rb"^[^a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff]+$")
 
@@ -75,6 +82,7 @@ class TemplateIndex:
         self.names: list[str] = []
         self.sets: list[np.ndarray] = []
         self.sizes: list[int] = []
+        self.versions: list[np.ndarray] = []
         self.table: dict[tuple[int, int], list[int]] = {}
         for name, texts in sorted(templates.items()):
             for text in texts:
@@ -86,6 +94,7 @@ class TemplateIndex:
                 self.names.append(name)
                 self.sets.append(np.unique(shingle_hashes(words)))
                 self.sizes.append(len(words))
+                self.versions.append(words[[any(map(str.isdigit, w)) for w in text.split()]])
         self.known = np.unique(np.concatenate(self.sets))
         self.lengths = sorted({-(-5 * n // 4) for n in self.sizes})
 
@@ -121,7 +130,9 @@ class TemplateIndex:
                     share = len(np.unique(window[inside])) / len(self.sets[template])
                     if share >= CONTAINED:
                         first, end = start + int(inside[0]), start + int(inside[-1]) + SHINGLE
-                        found[self.names[template], first, end - first] = share
+                        # A differing number ends the common shingles up to SHINGLE words early.
+                        if np.isin(self.versions[template], words[max(first - SHINGLE, 0) : end + SHINGLE]).all():
+                            found[self.names[template], first, end - first] = share
         kept: list[tuple[str, int, int, float]] = []
         for (name, first, size), share in sorted(found.items(), key=lambda f: (-f[1], -f[0][2], f[0])):
             if all(first + size <= k[1] or k[1] + k[2] <= first for k in kept):

@@ -147,6 +147,17 @@ def test_license_notices(spark):
     assert {(r["doc_id"], r["license"], r["first_word"]) for r in found} == {(1, "MIT", 300), (2, "MIT", 300)}
 
 
+def test_license_versions_and_headers(spark):
+    filler = " ".join(f"word{i}" for i in range(60))
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.", "GPL-3.0": gnu.format("", 3), "AGPL-3.0": gnu.format("Affero ", 3),
+        "LGPL-2.1": gnu.format("Lesser ", "2.1"), "none": "This work is licensed under the GNU General Public License, version 1.",
+    }
+    docs = spark.createDataFrame([(name, f"{filler} {text} {filler}") for name, text in texts.items()], "doc_id string, text string")
+    assert sorted((r["doc_id"], r["license"]) for r in licenses.scan_licenses(docs).collect()) == sorted((n, n) for n in texts if n != "none")
+
+
 def test_bands_reach_their_probability():
     for similarity in (0.3, 0.5, 0.8):
         assert (1 - similarity**2) ** licenses.bands_for(similarity) <= licenses.MISSED
