@@ -17,16 +17,18 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and job outputs.
 
-    This is the folder named in ``spark.checkpoint.dir``; when a session names
-    none, job outputs go below the session's warehouse folder, which is where
-    its catalog tables live anyway. Files written there survive the loss of an
-    executor.
+    This is the folder named in ``spark.checkpoint.dir`` or given to
+    ``setCheckpointDir``; when a session names none, job outputs go below the
+    session's warehouse folder, which is where its catalog tables live anyway.
+    Files written there survive the loss of an executor.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if path:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
+    if spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerworks_work"
 
 
