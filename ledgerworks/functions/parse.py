@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Optional minus, digits, optionally a point followed by digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Optional minus and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Day-first dates with two-digit day and month and a four-digit year.
-DASH_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-SLASH_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DASH_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+SLASH_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 # Full English month names, January to December.
 MONTH_NAMES = [

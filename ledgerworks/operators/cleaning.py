@@ -31,15 +31,6 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*lowered)
 
 
-def normalise_header_names(df: DataFrame) -> DataFrame:
-    """Lower-case names and write spaces as underscores (``Units Sold`` -> ``units_sold``)."""
-    df = lowercase_columns(df)
-    names = [c.strip().replace(" ", "_") for c in df.columns]
-    if len(set(names)) != len(names):
-        raise ValueError(f"columns collide after normalising: {df.columns}")
-    return df.toDF(*names)
-
-
 def drop_fields(df: DataFrame, names: Iterable[str] = CALENDAR_AND_BAND_FIELDS) -> DataFrame:
     """Remove the named columns; names that are absent are ignored."""
     present = {c.lower(): c for c in df.columns}

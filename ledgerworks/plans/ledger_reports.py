@@ -376,6 +376,24 @@ def latest_line_per_id(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def ledger_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each transaction with the time it was valid.
+
+    All landings are applied in order as upserts by id. A landing's smallest
+    line for an id counts, and it starts a new version if it differs from the
+    id's line before it. Lines are reduced to one per id and landing first, so
+    the ordered part sees at most as many rows of an id as files hold it.
+    """
+    line = F.struct(*[F.col(c) for c in LEDGER_FIELDS if c != "id"])
+    upserts = read_table(spark, base_dir, "ledger_lines").groupBy("id", "landed_at", "file_id").agg(F.min(line).alias("line"))
+    order = Window.partitionBy("id").orderBy("landed_at", "file_id")
+    changes = upserts.withColumn("before", F.lag("line").over(order)).where(~F.col("line").eqNullSafe(F.col("before")))
+    versions = changes.withColumns({
+        "version": F.row_number().over(order).cast("long"), "valid_to": F.lead("landed_at").over(order),
+    })
+    return versions.select("id", "version", "line.*", "file_id", F.col("landed_at").alias("valid_from"), "valid_to")
+
+
 def approx_margin_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of the row margin per segment (rank error under 1%)."""
     sales = parse_amount("sales").cast("double")

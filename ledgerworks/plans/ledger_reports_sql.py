@@ -372,3 +372,31 @@ SELECT file_id, id, segment, country, product, g AS gross_sales, d AS discounts,
                     CASE WHEN c0 IS NULL AND c IS NOT NULL THEN 'cogs' END,
                     CASE WHEN p0 IS NULL AND p IS NOT NULL THEN 'profit' END], lambda x: x IS NOT NULL) AS repaired
 FROM f"""
+
+_REST = FIELDS.removeprefix("id, ")
+_ORDER = ", ".join(f"{f} NULLS FIRST" for f in _REST.split(", "))
+
+LEDGER_VERSION_HISTORY_SQL = f"""WITH upserts AS (
+  SELECT * FROM ledger_lines QUALIFY row_number() OVER (PARTITION BY id, file_id ORDER BY {_ORDER}) = 1),
+changes AS (
+  SELECT *, row({_REST}) AS line FROM upserts WINDOW w AS (PARTITION BY id ORDER BY landed_at, file_id)
+  QUALIFY row_number() OVER w = 1 OR lag(line) OVER w IS DISTINCT FROM line)
+SELECT id, row_number() OVER w AS version, {_REST}, file_id, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY id ORDER BY landed_at, file_id)"""
+
+_IS_DATE = "regexp_full_match(v, '[0-9]{2}-[0-9]{2}-[0-9]{4}') AND try_strptime(v, '%d-%m-%Y') IS NOT NULL"
+
+REGISTERED_TYPE_HISTORY_SQL = f"""WITH texts AS (
+  UNPIVOT (SELECT landed_at, file_id, {FIELDS} FROM ledger_lines) ON {FIELDS} INTO NAME column_name VALUE v),
+landings AS (
+  SELECT column_name, landed_at, file_id,
+         bool_and(regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS i,
+         bool_and(regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?')) AS d, bool_and({_IS_DATE}) AS t
+  FROM texts GROUP BY ALL),
+types AS (
+  SELECT *, CASE WHEN bool_and(i) OVER w THEN 'int' WHEN bool_and(d) OVER w THEN 'double'
+                 WHEN bool_and(t) OVER w THEN 'date' ELSE 'string' END AS new_type
+  FROM landings WINDOW w AS (PARTITION BY column_name ORDER BY landed_at, file_id))
+SELECT file_id, landed_at, column_name, lag(new_type) OVER w AS old_type, new_type
+FROM types WINDOW w AS (PARTITION BY column_name ORDER BY landed_at, file_id)
+QUALIFY old_type IS DISTINCT FROM new_type"""

@@ -18,14 +18,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerworks.functions.parse import AMOUNT_PATTERN, DASH_DATE_PATTERN, INTEGER_PATTERN
 from ledgerworks.operators import aggregates as agg
 from ledgerworks.operators import cleaning
+from ledgerworks.operators.column_types import merged, per_column, type_history, type_of
 from ledgerworks.plans.staging import StagingTables
-from ledgerworks.session import broadcast_if_small, stored
+from ledgerworks.session import broadcast_if_small, fresh_path, fresh_table_name, stored
 from ledgerworks.sinks.parquet import replace_table_files
-from ledgerworks.sources.ledger import EXPECTED_HEADER, LEDGER_FIELDS
+from ledgerworks.sinks.raw import land_raw_ledger
+from ledgerworks.sources.ledger import EXPECTED_HEADER, LEDGER_FIELDS, read_table
 
 SEGMENT_PARTITIONS = ["Country", "Segment"]
 
@@ -118,25 +120,9 @@ def landed_column_types(current: DataFrame, landed_files: DataFrame) -> DataFram
 
     The type is the narrowest of int, double, date and string that every
     non-null value as written fits; a column that is entirely null is string.
+    All columns are judged in one aggregate over the lines.
     """
-    pairs = ", ".join(f"{i}, `{c}`" for i, c in enumerate(LEDGER_FIELDS, start=1))
-    long = current.selectExpr(f"stack({len(LEDGER_FIELDS)}, {pairs}) AS (position, v)")
-    v = F.col("v")
-
-    def all_non_null(cond):
-        return F.bool_and(F.when(v.isNotNull(), cond))
-
-    is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()
-    is_double = v.rlike(AMOUNT_PATTERN)
-    is_date = v.rlike(DASH_DATE_PATTERN) & F.try_to_date(v, "dd-MM-yyyy").isNotNull()
-    types = long.groupBy("position").agg(
-        all_non_null(is_int).alias("i"), all_non_null(is_double).alias("d"),
-        all_non_null(is_date).alias("t"),
-    ).select(
-        F.col("position").cast("int").alias("position"),
-        F.when(F.col("i"), "int").when(F.col("d"), "double").when(F.col("t"), "date")
-        .otherwise("string").alias("inferred_type"),
-    )
+    types = per_column(current.agg(*merged())).select("position", F.coalesce(type_of(F.col("bits")), F.lit("string")).alias("inferred_type"))
     expected = F.array(*[F.lit(h) for h in EXPECTED_HEADER])
     landings = landed_files.join(current.select("file_id").distinct(), "file_id", "left_semi")
     headers = landings.select(
@@ -147,31 +133,43 @@ def landed_column_types(current: DataFrame, landed_files: DataFrame) -> DataFram
     ).groupBy((F.col("p0") + 1).cast("int").alias("position")).agg(
         F.count(F.lit(1)).alias("files_missing")
     )
-    names = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(h.lower()).alias("column_name"))
-                      for i, h in enumerate(EXPECTED_HEADER, start=1)])
-    columns = current.sparkSession.range(1).select(F.inline(names))
-    return (
-        columns.join(types, "position", "left").join(missing, "position", "left")
-        .select("position", "column_name", F.coalesce("inferred_type", F.lit("string"))
-                .alias("inferred_type"),
-                F.coalesce("files_missing", F.lit(0)).cast("long").alias("files_missing"))
+    names = F.element_at(F.array(*[F.lit(h.lower()) for h in EXPECTED_HEADER]), F.col("position"))
+    return types.join(missing, "position", "left").select(
+        "position", names.alias("column_name"), "inferred_type",
+        F.coalesce("files_missing", F.lit(0)).cast("long").alias("files_missing"),
     )
 
 
-def register_landed_table(spark: SparkSession, table: str, raw_dir: str) -> DataFrame:
+def register_landed_table(spark: SparkSession, table: str, raw_dir: str, types: dict[str, str]) -> DataFrame:
     """Register (or refresh) a catalog table over the landed raw folder.
 
-    Column names and types are inferred from the files by a distributed scan.
-    A table whose columns no longer match the files is re-created; otherwise
-    it is refreshed so newly landed files are seen.
+    ``types`` gives each ledger field's type as discovered from the landed
+    text; dates are read day first. A table whose columns or types differ is
+    re-created; otherwise it is refreshed so newly landed files are seen.
     """
-    options = {"header": "true", "inferSchema": "true", "nullValue": "\u0001",
+    options = {"header": "true", "dateFormat": "dd-MM-yyyy", "nullValue": "\u0001",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    inferred = spark.read.options(**options).csv(raw_dir).schema
+    columns = StructType.fromDDL(", ".join(f"`{c}` {types[c]}" for c in LEDGER_FIELDS) + ", source_file string")
     if spark.catalog.tableExists(table):
-        if spark.table(table).schema.fieldNames() == inferred.fieldNames():
+        if spark.table(table).schema == columns:
             spark.catalog.refreshTable(table)
             return spark.table(table)
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=raw_dir, source="csv", schema=inferred, **options)
+    spark.catalog.createTable(table, path=raw_dir, source="csv", schema=columns, **options)
     return spark.table(table)
+
+
+def registered_type_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the ledger's column types changed as files landed; registers the last types.
+
+    The current ledger is landed as a raw folder, and a catalog table over it
+    gets the types that all landings so far led to.
+    """
+    lines = read_table(spark, base_dir, "ledger_lines")
+    history = stored(type_history(lines), "type_history")
+    last = history.groupBy("column_name").agg(F.max_by("new_type", F.struct("landed_at", "file_id")).alias("type"))
+    types = dict.fromkeys(LEDGER_FIELDS, "string") | {r["column_name"]: r["type"] for r in last.collect()}
+    raw = fresh_path(spark, "raw")
+    land_raw_ledger(lines, raw)
+    register_landed_table(spark, fresh_table_name("registered_ledger"), raw, types)
+    return history

@@ -8,14 +8,16 @@ landing, which is what every downstream report is computed over.
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
+import csv
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerworks.session import broadcast_if_small
+from ledgerworks.session import broadcast_if_small, stored
 
 # The 17 fields of a ledger line, in file order.
 LEDGER_FIELDS = [
@@ -86,64 +88,92 @@ def load_current_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_lines(read_table(spark, base_dir, "ledger_lines"))
 
 
-def field_name(header: str) -> str:
-    """A header's column name in lower case with underscores (``Units Sold`` -> ``units_sold``)."""
-    return header.strip().lower().replace(" ", "_")
+def _header_key(name: Column) -> Column:
+    """A header name without case, with underscores as spaces and no outer spaces."""
+    return F.trim(F.lower(F.translate(name, "_", " ")))
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files below ``path``, one list for each different header line.
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``file, header, width, positions, doubled`` for each text file with lines below ``path``.
 
-    A header is the first line with a field that is a ledger column's name.
-    Only the list of files reaches the Spark driver.
+    ``positions`` says where each ledger column stands in the file's header,
+    counted from 1, and 0 where it is absent; ``doubled`` whether two names
+    mean the same column. Each file is opened in a task of its own that stops
+    after the first lines, so files are not read through for their headers.
     """
-    names = "|".join(h.replace(" ", "[ _]") for h in EXPECTED_HEADER)
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("place"), F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"), "value",
-    )
-    headers = lines.where((F.col("start") == 0) & F.col("value").rlike(f'(?i)(^|,) *"?({names})"? *(,|$)'))
-    per_file = headers.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    return [[unquote(f) for f in r["files"]] for r in per_file.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
-
-
-def _read_same_header(spark: SparkSession, paths: str | list[str], base_path: str) -> DataFrame:
-    df = (
-        spark.read.option("header", True)
-        .option("basePath", base_path)
-        .option("enforceSchema", False)
-        .option("nullValue", "\u0001")
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
-        .csv(paths)
-    )
-    names = [field_name(c) for c in df.columns]
-    if len(set(names)) != len(names):
-        raise ValueError(f"columns collide after normalising: {df.columns}")
-    return df.toDF(*names)
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Short files are read out, since a worker that leaves rows behind is replaced.
+        found = False
+        for batch in islice(batches, 3):
+            file, start = (batch.column(i)[0].as_py() if len(batch) else None for i in (0, 1))
+            lines = (line.as_py() for line in batch.column(2))
+            line = None if found or start else next((line for line in lines if line.strip()), None)
+            if line is not None:
+                found = True
+                names = next(csv.reader([line.lstrip("\ufeff")]))
+                yield pa.RecordBatch.from_pydict({"file": [file], "header": [line], "names": [names]})
+
+    keys = F.transform("names", _header_key)
+    expected = F.array(*[F.lit(h.lower()) for h in EXPECTED_HEADER])
+    open_cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(open_cost)
+    spark.conf.set(open_cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))  # no two files in a task
+    try:
+        starts = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
+        return stored(
+            starts.mapInArrow(first_line, "file string, header string, names array<string>").select(
+                "file", "header", F.size("names").alias("width"),
+                F.transform(expected, lambda e: F.array_position(keys, e).cast("int")).alias("positions"),
+                F.exists(expected, lambda e: F.size(F.filter(keys, lambda k: k == e)) > 1).alias("doubled"),
+            ),
+            "file_headers",
+        )
+    finally:
+        spark.conf.set(open_cost, before)
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed ledger CSV files read by header, every field as text.
 
-    Files may order, spell or leave out columns differently: each header form
-    is read by itself and columns are matched by ``field_name``; a column that
-    a file lacks is null. A file without a ledger header is an error.
+    Files may order, spell or leave out columns differently. All of them are
+    read in one scan that takes each line's fields from where its file's own
+    header has them; names are compared without case, spaces and underscores
+    counting alike. A column that a file lacks is null, other columns are left
+    out, and folders named ``key=value`` add a column. A file without a ledger
+    header or with two names for one column is an error, and so is a line with
+    more or fewer fields than its header.
 
     Padding is kept, an empty unquoted field is null and a quoted empty field
-    is the empty text, so a landed file reads back exactly as written. (The
-    parser already yields null for an unquoted empty field; the null marker is
-    set to a control character no ledger text holds so that a quoted empty
-    field is not turned into null as well.)
+    is the empty text, so a landed file reads back exactly as written. A line
+    equal to its file's header is a header.
     """
-    forms = files_by_header(spark, path)
-    if len(forms) <= 1:
-        return _read_same_header(spark, path, path)
-    without = len(spark.read.text(path).inputFiles()) - sum(map(len, forms))
-    if without:
-        raise ValueError(f"{without} files below {path} have no ledger header")
-    frames = [_read_same_header(spark, files, path) for files in forms]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    headers = file_headers(spark, path)
+    absent = F.forall("positions", lambda p: p == 0)
+    found = headers.agg(F.max("width"), F.min(F.when(absent, F.col("file"))), F.min(F.when(F.col("doubled"), F.col("file")))).first()
+    widest, no_header, doubled = found[0] or 0, found[1], found[2]
+    if no_header:
+        raise ValueError(f"{no_header} has no ledger header")
+    if doubled:
+        raise ValueError(f"columns collide in the header of {doubled}")
+
+    lines = spark.read.text(path)
+    keys = [c for c in lines.columns if c != "value"]
+    # A mark behind the last field shows whether a line has as many fields as its header.
+    end = "\u0002"
+    parsed = F.from_csv(F.concat("value", F.lit("," + end)), ", ".join(f"c{i} string" for i in range(widest + 1)), {
+        "nullValue": "\u0001", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1",
+    })
+    placed = (
+        lines.select(*keys, "value", F.col("_metadata.file_path").alias("_file"))
+        .join(broadcast_if_small(headers), F.col("_file") == F.col("file"))
+        .where((F.col("value") != F.col("header")) & (F.trim("value") != ""))
+        .withColumn("_line", parsed)
+        .withColumn("_all", F.array(*[F.col(f"_line.c{i}") for i in range(widest + 1)]))
+    )
+    other_width = F.raise_error(F.concat(F.lit("a line has other fields than the header of "), "file")).cast("array<string>")
+    checked = placed.withColumn("_fields", F.when(F.col("_all")[F.col("width")] == end, F.col("_all")).otherwise(other_width))
+    at = [F.col("positions")[i] for i in range(len(LEDGER_FIELDS))]
+    fields = [F.when(p > 0, F.col("_fields")[p - 1]).alias(name) for p, name in zip(at, LEDGER_FIELDS, strict=True)]
+    # A line becomes one generated row, so that later filters do not parse it once more.
+    return checked.select(*[k for k in keys if k not in LEDGER_FIELDS], F.inline(F.array(F.struct(*fields))))
