@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.parse import period_index
+from ledgerworks.operators.logs import distinct_records
 from ledgerworks.session import broadcast_if_small
 
 SERIES = ["resource", "storage_type"]
@@ -180,3 +181,30 @@ def empty_period_runs(stats: DataFrame) -> DataFrame:
             (F.col("period_idx") - F.col("prev_idx") - 1).alias("empty_periods"),
         )
     )
+
+
+def error_context(raised: DataFrame, records: DataFrame, bucket_seconds: int = 900) -> DataFrame:
+    """What was logged as an error while each of the ``raised`` alarms built up.
+
+    An alarm builds up from the start of its first breaching period to the end
+    of its last. Alarms of many series share these spans, so errors are looked
+    up once per span. Spans and errors meet in time buckets, and an alarm
+    without errors stays with a count of 0.
+    """
+    n, p = F.col("evaluation_periods"), F.col("period_seconds")
+    first, end = (F.col("period_idx") - n + 1) * p, (F.col("period_idx") + 1) * p
+    raised = raised.withColumns({"_from": first.cast("long"), "_to": end.cast("long")})
+    width = F.lit(bucket_seconds)
+    spans = raised.select("_from", "_to").distinct().withColumn(
+        "bucket", F.explode(F.sequence(F.floor(F.col("_from") / width), F.floor((F.col("_to") - 1) / width)))
+    )
+    errors = distinct_records(records.where(F.upper(F.trim("level")) == "ERROR"), "ts", "stream_name").withColumn(
+        "bucket", period_index("ts", width)
+    )
+    at = F.unix_micros("ts")
+    within = (at >= F.col("_from") * 1_000_000) & (at < F.col("_to") * 1_000_000)
+    found = errors.join(broadcast_if_small(spans), "bucket").where(within).groupBy("_from", "_to").agg(
+        F.count(F.lit(1)).alias("errors"), F.count_distinct("stream_name").alias("runs"), F.min("ts").alias("first_error_ts")
+    )
+    counts = {c: F.coalesce(c, F.lit(0).cast("long")) for c in ("errors", "runs")}
+    return raised.join(found, ["_from", "_to"], "left").withColumns(counts | {"build_up_start": F.timestamp_seconds("_from")})

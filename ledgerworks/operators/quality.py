@@ -16,6 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.parse import is_amount
+from ledgerworks.session import broadcast_if_small
+
 log = logging.getLogger(__name__)
 
 
@@ -83,11 +86,44 @@ def observation_rows(columns: list[str], metrics: dict) -> list[tuple]:
     ]
 
 
+def results_by_month(lines: DataFrame, in_force: DataFrame, months: DataFrame) -> DataFrame:
+    """Row count and nulls per column of the product result, as each month left the ledger.
+
+    ``run_month, name, value``. The lines are read once: groups are found per
+    landing, landings in force over the same months are merged, and only these
+    merged groups are spread over the months.
+    """
+    groups = lines.groupBy("file_id", "country", "product").agg(
+        F.bool_or(is_amount("sales")).alias("sales"), F.bool_or(is_amount("profit")).alias("profit")
+    )
+    flags = [F.bool_or(c).alias(c) for c in ("sales", "profit")]
+    merged = groups.join(broadcast_if_small(in_force), "file_id").groupBy("country", "product", "from_month", "before_month").agg(*flags)
+    run_months = F.filter("months", lambda m: (m >= F.col("from_month")) & F.coalesce(m < F.col("before_month"), F.lit(True)))
+    listed = F.broadcast(months.agg(F.sort_array(F.collect_set("run_month")).alias("months")))  # one row
+    results = merged.join(listed).select("country", "product", "sales", "profit", F.explode(run_months).alias("run_month"))
+    per_month = results.groupBy("run_month", "country", "product").agg(*flags).groupBy("run_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("country").isNull()).alias("country"),
+        F.count_if(F.col("product").isNull()).alias("product"), F.count_if(~F.col("sales")).alias("total_sales"),
+        F.count_if(~F.col("profit")).alias("sum_profit"), F.count_if(~F.col("profit")).alias("avg_profit"),
+    )
+    return per_month.unpivot("run_month", None, "name", "value")
+
+
 # A row holds either one column's observations, numbered in column order, or one rule's outcome.
 RESULTS_SCHEMA = ("context string, published_at timestamp, position int, column_name string, rows bigint, "
                   "nulls bigint, min_value string, max_value string, rule string, observed double, passed boolean")
 
 
+def publish_rows(rows: DataFrame, table: str, path: str) -> bool:
+    """Append ``rows`` to a results table; a failure is logged and reported as False, never raised."""
+    try:
+        rows.write.mode("append").option("path", path).saveAsTable(table)
+        return True
+    except Exception as exc:  # publishing is best effort by design
+        log.warning("publishing to %s failed: %s", table, exc)
+        return False
+
+
 def publish_results(spark: SparkSession, context: str, columns: list[str], obs: Observation,
                     rule_results: DataFrame, results_table: str, results_path: str) -> bool:
     """Append observations and rule outcomes to the results table under ``context``; best effort.

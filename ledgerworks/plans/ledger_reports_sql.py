@@ -400,3 +400,24 @@ types AS (
 SELECT file_id, landed_at, column_name, lag(new_type) OVER w AS old_type, new_type
 FROM types WINDOW w AS (PARTITION BY column_name ORDER BY landed_at, file_id)
 QUALIFY old_type IS DISTINCT FROM new_type"""
+
+_READS = "regexp_full_match(trim({}), '-?[0-9]+(\\.[0-9]+)?')"
+
+QUALITY_RESULTS_HISTORY_SQL = f"""WITH landings AS (
+  SELECT DISTINCT source_file, landed_at, file_id, CAST(date_trunc('month', landed_at) AS DATE) AS month FROM ledger_lines),
+months AS (SELECT DISTINCT month AS run_month FROM landings),
+in_force AS (
+  SELECT run_month, file_id FROM months JOIN landings ON month <= run_month
+  QUALIFY row_number() OVER (PARTITION BY run_month, source_file ORDER BY landed_at DESC, file_id DESC) = 1),
+result AS (
+  SELECT run_month, country, product, count(*) FILTER (WHERE {_READS.format('sales')}) AS s,
+         count(*) FILTER (WHERE {_READS.format('profit')}) AS p
+  FROM in_force JOIN ledger_lines USING (file_id) GROUP BY ALL),
+observed AS (
+  SELECT run_month, count(*) AS rows, count(*) FILTER (WHERE country IS NULL) AS country,
+         count(*) FILTER (WHERE product IS NULL) AS product, count(*) FILTER (WHERE s = 0) AS total_sales,
+         count(*) FILTER (WHERE p = 0) AS sum_profit, count(*) FILTER (WHERE p = 0) AS avg_profit
+  FROM result GROUP BY run_month)
+SELECT run_month, 'observation' AS kind, name, CAST(value AS DOUBLE) AS value, CAST(NULL AS BOOLEAN) AS passed
+FROM (UNPIVOT observed ON rows, country, product, total_sales, sum_profit, avg_profit INTO NAME name VALUE value)
+UNION ALL SELECT run_month, 'rule', 'ColumnCount > 0', 5.0, true FROM months"""

@@ -51,6 +51,14 @@ def alarm_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def alarm_error_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each alarm raised, the errors logged while it built up."""
+    raised = alarms.transitions(_states(spark, base_dir)).where(F.col("state") == alarms.ALARM)
+    return alarms.error_context(raised, read_table(spark, base_dir, "log_records")).select(
+        "alarm_name", "resource", "storage_type", "period_start", "build_up_start", "errors", "runs", "first_error_ts"
+    )
+
+
 def metric_period_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sample count, mean, min and max per rule, series and non-empty period."""
     tagged = alarms.rule_samples(_samples(spark, base_dir), _rules(spark, base_dir))

@@ -65,6 +65,16 @@ SELECT alarm_name, resource, storage_type, period_start, value, state FROM state
 ALARM_TRANSITIONS_SQL = f"""WITH {alarm_ctes(ALL_RULES)}
 SELECT alarm_name, resource, storage_type, period_start, state, value FROM transitions"""
 
+ALARM_ERROR_CONTEXT_SQL = f"""WITH {alarm_ctes(ALL_RULES)}, errors AS (
+  SELECT * FROM log_records WHERE upper(trim(level)) = 'ERROR' QUALIFY row_number() OVER (PARTITION BY record_id) = 1),
+raised AS (
+  SELECT alarm_name, resource, storage_type, period_start, to_timestamp((idx - n + 1) * ps) AS build_up_start,
+         to_timestamp((idx + 1) * ps) AS build_up_end
+  FROM transitions WHERE state = 'ALARM')
+SELECT alarm_name, resource, storage_type, period_start, build_up_start, count(record_id) AS errors,
+       count(DISTINCT stream_name) AS runs, min(ts) AS first_error_ts
+FROM raised LEFT JOIN errors ON ts >= build_up_start AND ts < build_up_end GROUP BY ALL"""
+
 CPU_ALARM_JOB_SQL = f"""WITH {alarm_ctes(CPU_RULE)}
 SELECT resource, period_start, state, value FROM transitions"""
 

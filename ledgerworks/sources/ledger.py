@@ -13,10 +13,11 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerworks.functions.parse import utc_day
 from ledgerworks.session import broadcast_if_small, stored
 
 # The 17 fields of a ledger line, in file order.
@@ -58,6 +59,18 @@ def landing_per_file(lines: DataFrame, latest: bool = True) -> DataFrame:
     return per_time.groupBy("source_file").agg(pick_by("file_id", "landed_at").alias("file_id"))
 
 
+def months_in_force(lines: DataFrame) -> DataFrame:
+    """``file_id, from_month, before_month`` of the landings that were current when some month ended.
+
+    A landing is current from the end of its UTC month until the month in which
+    its file name lands again; ``before_month`` is null for the latest one.
+    """
+    landings = lines.groupBy("source_file", "landed_at", "file_id").agg(F.trunc(utc_day("landed_at"), "month").alias("from_month"))
+    order = Window.partitionBy("source_file").orderBy("landed_at", "file_id")
+    spans = landings.withColumn("before_month", F.lead("from_month").over(order))
+    return spans.where(F.col("before_month").isNull() | (F.col("before_month") > F.col("from_month"))).select("file_id", "from_month", "before_month")
+
+
 def latest_landing_ids(lines: DataFrame) -> DataFrame:
     """``file_id`` of each file name's latest line-bearing landing."""
     return landing_per_file(lines, latest=True).select("file_id")
@@ -139,10 +152,11 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     Files may order, spell or leave out columns differently. All of them are
     read in one scan that takes each line's fields from where its file's own
     header has them; names are compared without case, spaces and underscores
-    counting alike. A column that a file lacks is null, other columns are left
-    out, and folders named ``key=value`` add a column. A file without a ledger
-    header or with two names for one column is an error, and so is a line with
-    more or fewer fields than its header.
+    counting alike. A column that a file lacks is null; one that all files lack
+    and those that are no ledger columns are left out; folders named
+    ``key=value`` add a column. A file without a ledger header or with two names
+    for one column is an error, and so is a line with more or fewer fields than
+    its header.
 
     Padding is kept, an empty unquoted field is null and a quoted empty field
     is the empty text, so a landed file reads back exactly as written. A line
@@ -150,8 +164,10 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     headers = file_headers(spark, path)
     absent = F.forall("positions", lambda p: p == 0)
-    found = headers.agg(F.max("width"), F.min(F.when(absent, F.col("file"))), F.min(F.when(F.col("doubled"), F.col("file")))).first()
-    widest, no_header, doubled = found[0] or 0, found[1], found[2]
+    present = [F.max(F.col("positions")[i]) for i in range(len(LEDGER_FIELDS))]
+    widest, no_header, doubled, *present = headers.agg(
+        F.coalesce(F.max("width"), F.lit(0)), F.min(F.when(absent, F.col("file"))), F.min(F.when(F.col("doubled"), F.col("file"))), *present
+    ).first()
     if no_header:
         raise ValueError(f"{no_header} has no ledger header")
     if doubled:
@@ -173,7 +189,7 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     other_width = F.raise_error(F.concat(F.lit("a line has other fields than the header of "), "file")).cast("array<string>")
     checked = placed.withColumn("_fields", F.when(F.col("_all")[F.col("width")] == end, F.col("_all")).otherwise(other_width))
-    at = [F.col("positions")[i] for i in range(len(LEDGER_FIELDS))]
-    fields = [F.when(p > 0, F.col("_fields")[p - 1]).alias(name) for p, name in zip(at, LEDGER_FIELDS, strict=True)]
+    at = {name: F.col("positions")[i] for i, name in enumerate(LEDGER_FIELDS) if present[i] != 0}
+    fields = [F.when(p > 0, F.col("_fields")[p - 1]).alias(name) for name, p in at.items()]
     # A line becomes one generated row, so that later filters do not parse it once more.
     return checked.select(*[k for k in keys if k not in LEDGER_FIELDS], F.inline(F.array(F.struct(*fields))))
