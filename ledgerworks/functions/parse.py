@@ -56,7 +56,11 @@ def ledger_amount(c: str | Column) -> Column:
 
 def ledger_total(c: str | Column) -> Column:
     """Sum of a text amount column as ``decimal(22,2)``; a total that does not fit is an error."""
-    total = F.sum(ledger_amount(c))
+    return fitting_total(F.sum(ledger_amount(c)))
+
+
+def fitting_total(total: Column) -> Column:
+    """A total as ``decimal(22,2)``; one that does not fit is an error."""
     fitted = total.try_cast(DecimalType(22, 2))
     too_wide = F.raise_error(F.lit("total does not fit decimal(22,2)")).cast(DecimalType(22, 2))
     return F.when(total.isNull() | fitted.isNotNull(), fitted).otherwise(too_wide)
@@ -98,6 +102,15 @@ def row_margin(profit: str | Column, sales: str | Column, places: int = 4) -> Co
     return F.when(s != 0, F.round(p / s, places))
 
 
+def ledger_margin(profit: str, sales: str) -> Column:
+    """Row margin of two text amounts of any width.
+
+    Amounts of ordinary width divide with the most places before rounding.
+    """
+    ordinary = row_margin(parse_amount(profit), parse_amount(sales))
+    return F.coalesce(ordinary, row_margin(ledger_amount(profit), ledger_amount(sales)))
+
+
 def round_ratio(num: Column, den: Column, places: int = 4) -> Column:
     """``num / den`` rounded half up to ``places``, as a double; null on zero."""
     return F.when(den != 0, F.round(num / den, places)).cast("double")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.parse import ledger_amount, ledger_total, parse_amount, row_margin
+from ledgerworks.functions.parse import ledger_amount, ledger_margin, ledger_total
 
 
 def mean_of(c: str | Column) -> Column:
@@ -64,11 +64,6 @@ def segment_totals(clean: DataFrame) -> DataFrame:
 
 def profitable_segment_totals(profitable: DataFrame) -> DataFrame:
     """Segment totals plus the plain mean of the rounded row margins."""
-    # Amounts of ordinary width divide with the most places before rounding.
-    margin = F.coalesce(
-        row_margin(parse_amount("profit"), parse_amount("sales")),
-        row_margin(ledger_amount("profit"), ledger_amount("sales")),
-    )
     return (
         profitable.groupBy(
             F.col("country").alias("Country"),
@@ -78,7 +73,7 @@ def profitable_segment_totals(profitable: DataFrame) -> DataFrame:
         .agg(
             ledger_total("sales").alias("TotalSales"),
             ledger_total("profit").alias("TotalProfit"),
-            mean_of(margin).alias("AvgProfitMargin"),
+            mean_of(ledger_margin("profit", "sales")).alias("AvgProfitMargin"),
         )
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.parse import is_amount, ledger_amount, parse_amount
+from ledgerworks.functions.parse import is_amount, ledger_amount
 from ledgerworks.sources.ledger import LEDGER_FIELDS
 
 # Fields whose absence makes a ledger line unusable for the totals.
@@ -77,7 +77,6 @@ def keep_profitable(df: DataFrame, profit: str = "profit") -> DataFrame:
     return df.where(ledger_amount(profit) > 0)
 
 
-def with_amounts(df: DataFrame, names: Iterable[str] = ("sales", "profit"),
-                 precision: int = 12) -> DataFrame:
-    """Replace text amount columns by their decimal readings."""
-    return df.withColumns({n: parse_amount(n, precision) for n in names})
+def with_amounts(df: DataFrame, names: Iterable[str] = ("sales", "profit")) -> DataFrame:
+    """Replace text amount columns by their decimal readings, of any width."""
+    return df.withColumns({n: ledger_amount(n) for n in names})

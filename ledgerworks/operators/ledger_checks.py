@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.parse import (
-    MONTH_NAMES, parse_amount, parse_day_first_date, parse_integer,
+    MONTH_NAMES, is_amount, parse_amount, parse_day_first_date, parse_integer,
 )
 
 # Wide enough for any amount the ledger can carry; identities are exact.
@@ -25,7 +25,7 @@ def missing_required(lines: DataFrame) -> DataFrame:
         ("segment", F.col("segment").isNull()),
         ("country", F.col("country").isNull()),
         ("product", F.col("product").isNull()),
-        ("sales", parse_amount("sales").isNull()),
+        ("sales", ~is_amount("sales")),
     ])
     return (
         lines.select("file_id", "id", missing.alias("missing_columns"))

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.parse import (
-    ledger_amount, ledger_total, parse_amount, parse_day_first_date, parse_units, round_ratio,
-    rounded_quotient, row_margin, utc_day,
+    ledger_amount, ledger_margin, ledger_total, parse_amount, parse_day_first_date, parse_units, round_ratio,
+    rounded_quotient, utc_day,
 )
 from ledgerworks.operators import aggregates as agg
 from ledgerworks.operators import cleaning, ledger_checks, typed
+from ledgerworks.operators.medians import exact_medians
 from ledgerworks.session import broadcast_if_small, stored
 from ledgerworks.sources.ledger import (
     EXPECTED_HEADER, LEDGER_FIELDS, load_current_ledger, read_table,
@@ -86,14 +87,14 @@ def conflicting_ledger_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loss_making_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned lines whose profit is zero, negative or missing."""
-    profit = parse_amount("profit")
+    """Cleaned lines whose profit is zero, negative or missing; amounts of over 12 digits are shown as null."""
+    profit = ledger_amount("profit")
     return (
         _clean(spark, base_dir)
         .where(F.coalesce(profit <= 0, F.lit(True)))
         .select(
             "id", "country", "segment", "product",
-            parse_amount("sales").alias("sales"), profit.alias("profit"),
+            parse_amount("sales").alias("sales"), parse_amount("profit").alias("profit"),
             F.when(profit.isNull(), "missing").when(profit == 0, "zero").otherwise("negative")
             .alias("reason"),
         )
@@ -101,11 +102,14 @@ def loss_making_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profit_margin_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each current line's profit margin rounded half away from zero to 4 places."""
+    """Each current line's profit margin rounded half away from zero to 4 places.
+
+    Amounts of over 12 digits are shown as null; their margin still counts them.
+    """
     sales, profit = parse_amount("sales"), parse_amount("profit")
     return load_current_ledger(spark, base_dir).select(
         "file_id", "id", sales.alias("sales"), profit.alias("profit"),
-        row_margin(profit, sales).cast("decimal(18,4)").alias("margin"),
+        ledger_margin("profit", "sales").try_cast("decimal(18,4)").alias("margin"),
     )
 
 
@@ -136,12 +140,11 @@ def ledger_grand_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def avg_profit_margin_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plain mean of rounded row margins per country, segment and product."""
-    sales, profit = parse_amount("sales"), parse_amount("profit")
     return (
         _clean(spark, base_dir)
         .groupBy(F.col("country").alias("Country"), F.col("segment").alias("Segment"),
                  F.col("product").alias("Product"))
-        .agg(agg.mean_of(row_margin(profit, sales)).alias("AvgProfitMargin"),
+        .agg(agg.mean_of(ledger_margin("profit", "sales")).alias("AvgProfitMargin"),
              F.count(F.lit(1)).alias("rows"))
     )
 
@@ -162,8 +165,8 @@ def monthly_sales_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
         _dated_clean(spark, base_dir)
         .groupBy("country", "year", "month")
         .agg(F.count(F.lit(1)).alias("lines"),
-             F.sum(parse_amount("sales")).alias("total_sales"),
-             F.sum(parse_amount("profit")).alias("total_profit"))
+             ledger_total("sales").alias("total_sales"),
+             ledger_total("profit").alias("total_profit"))
     )
 
 
@@ -171,7 +174,7 @@ def _monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return (
         _dated_clean(spark, base_dir)
         .groupBy("country", "year", "month")
-        .agg(F.sum(parse_amount("sales")).alias("month_sales"))
+        .agg(ledger_total("sales").alias("month_sales"))
     )
 
 
@@ -221,7 +224,7 @@ def aggregate_by_spec(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_totals_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uncleaned product totals against the cleaned segment totals."""
     current = load_current_ledger(spark, base_dir)
-    raw = current.groupBy("country", "product").agg(F.sum(parse_amount("sales")).alias("raw_sales"))
+    raw = current.groupBy("country", "product").agg(ledger_total("sales").alias("raw_sales"))
     clean = (
         agg.segment_totals(cleaning.clean_ledger(current))
         .groupBy(F.col("Country").alias("country"), F.col("Product").alias("product"))
@@ -272,8 +275,8 @@ def segment_totals_by_landing_month(spark: SparkSession, base_dir: str) -> DataF
             F.col("segment").alias("Segment"),
             F.col("product").alias("Product"),
         )
-        .agg(F.sum(parse_amount("sales")).alias("MonthSales"),
-             F.sum(parse_amount("profit")).alias("MonthProfit"))
+        .agg(ledger_total("sales").alias("MonthSales"),
+             ledger_total("profit").alias("MonthProfit"))
     )
     w = (Window.partitionBy("Country", "Segment", "Product").orderBy("landing_month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -292,7 +295,7 @@ def top_products_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     totals = (
         _clean(spark, base_dir)
         .groupBy("country", "product")
-        .agg(F.sum(parse_amount("profit")).alias("total_profit"))
+        .agg(ledger_total("profit").alias("total_profit"))
         .where(F.col("total_profit").isNotNull())
     )
     w = Window.partitionBy("country").orderBy(F.col("total_profit").desc())
@@ -308,8 +311,8 @@ def discount_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         _clean(spark, base_dir)
         .groupBy("discount_band")
         .agg(F.count(F.lit(1)).alias("lines"),
-             F.sum(parse_amount("gross_sales")).alias("gross_sales"),
-             F.sum(parse_amount("discounts")).alias("discounts"))
+             ledger_total("gross_sales").alias("gross_sales"),
+             ledger_total("discounts").alias("discounts"))
         .withColumn("discount_rate", round_ratio(F.col("discounts"), F.col("gross_sales")))
     )
 
@@ -319,7 +322,7 @@ def segment_share_of_country(spark: SparkSession, base_dir: str) -> DataFrame:
     seg = (
         _clean(spark, base_dir)
         .groupBy("country", "segment")
-        .agg(F.sum(parse_amount("sales")).alias("segment_sales"))
+        .agg(ledger_total("sales").alias("segment_sales"))
     )
     w = Window.partitionBy("country")
     return (
@@ -330,16 +333,15 @@ def segment_share_of_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_sales_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales per country with one column per standard segment."""
-    sales = parse_amount("sales")
     cols = [
-        F.sum(F.when(F.col("segment") == s, sales)).alias(s.lower().replace(" ", "_"))
+        ledger_total(F.when(F.col("segment") == s, F.col("sales"))).alias(s.lower().replace(" ", "_"))
         for s in STANDARD_SEGMENTS
     ]
-    other = F.sum(F.when(~F.col("segment").isin(*STANDARD_SEGMENTS), sales)).alias("other_sales")
+    other = ledger_total(F.when(~F.col("segment").isin(*STANDARD_SEGMENTS), F.col("sales"))).alias("other_sales")
     return (
         _clean(spark, base_dir)
         .groupBy("country")
-        .agg(*cols, other, F.sum(sales).alias("total_sales"))
+        .agg(*cols, other, ledger_total("sales").alias("total_sales"))
     )
 
 
@@ -396,8 +398,8 @@ def ledger_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_margin_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of the row margin per segment (rank error under 1%)."""
-    sales = parse_amount("sales").cast("double")
-    profit = parse_amount("profit").cast("double")
+    sales = ledger_amount("sales").cast("double")
+    profit = ledger_amount("profit").cast("double")
     m = (
         _clean(spark, base_dir)
         .select("segment", F.when(sales != 0, profit / sales).alias("margin"))
@@ -475,31 +477,19 @@ def cross_file_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned lines whose sale price is far from their product's median price.
 
-    The median comes from Spark's exact percentile aggregate, which keeps a
-    value-count map per product and combines map-side. The lines are then
-    joined to the per-product medians, one row per product. A line repeated
-    across files is reported once, with the smallest of its file ids.
+    Medians are exact and found through value ranges, so no task holds all
+    prices of a product; the priced lines are then joined to one median per
+    product. A line repeated across files is reported once, with the smallest
+    of its file ids.
     """
-    clean = (
-        cleaning.drop_incomplete(load_current_ledger(spark, base_dir))
-        .groupBy(*LEDGER_FIELDS).agg(F.min("file_id").alias("file_id"))
-        .withColumn("_price", parse_amount("sale_price", 20))
-    )
-    medians = (
-        clean.groupBy("product")
-        .agg(F.median("_price").alias("_median"))
-        .select(F.col("product").alias("m_product"),
-                F.col("_median").try_cast("decimal(24,3)").alias("median_price"))
-    )
-    medians = stored(medians, "median_prices")
-    joined = clean.join(
-        broadcast_if_small(medians), clean["product"].eqNullSafe(medians["m_product"]), "inner"
-    )
-    diff = F.abs(F.col("_price") - F.col("median_price"))
+    clean = cleaning.drop_incomplete(load_current_ledger(spark, base_dir)).groupBy(*LEDGER_FIELDS).agg(F.min("file_id").alias("file_id"))
+    priced = clean.select("id", "product", ledger_amount("sale_price").alias("price"), "file_id").where("price is not null")
+    priced = stored(priced, "priced_lines")
+    medians = stored(exact_medians(priced, "product", "price"), "median_prices")
+    price, median = F.col("price"), F.col("median")
     return (
-        joined.where(F.col("_price").isNotNull() & (diff > F.col("median_price") * F.lit(0.5)))
-        .select("id", "product", F.col("_price").try_cast("decimal(10,2)").alias("sale_price"),
-                F.col("median_price").try_cast("decimal(12,3)").alias("median_price"), "file_id")
+        priced.join(broadcast_if_small(medians), "product").where(F.abs(price - median) * 2 > median)
+        .select("id", "product", price.try_cast("decimal(22,2)").alias("sale_price"), median.try_cast("decimal(23,3)").alias("median_price"), "file_id")
     )
 
 

@@ -9,7 +9,7 @@ decided exactly, as Spark's decimal division does.
 from __future__ import annotations
 
 
-def amount(col: str, precision: int = 12) -> str:
+def amount(col: str, precision: int = 28) -> str:
     """Decimal reading of a text amount, null when it does not have the form."""
     return (f"(CASE WHEN regexp_full_match(trim({col}), '-?[0-9]+(\\.[0-9]+)?') "
             f"THEN TRY_CAST(trim({col}) AS DECIMAL({precision},2)) END)")
@@ -29,7 +29,7 @@ def integer(col: str) -> str:
 
 def margin(profit: str, sales: str) -> str:
     """Profit over sales rounded half away from zero to 4 places, exactly."""
-    p, s = f"CAST(abs({profit}) * 100 AS BIGINT)", f"CAST(abs({sales}) * 100 AS BIGINT)"
+    p, s = f"CAST(abs({profit}) * 100 AS HUGEINT)", f"CAST(abs({sales}) * 100 AS HUGEINT)"
     return (f"(sign({profit}) * sign({sales}) * "
             f"(({p} * 20000 + {s}) // nullif({s} * 2, 0)) / 10000.0)")
 
@@ -66,9 +66,9 @@ CURRENT_LEDGER_BY_FILE_SQL = f"WITH {CURRENT} SELECT * FROM current"
 TYPED_LEDGER_SQL = f"""WITH {CURRENT}
 SELECT id, segment, country, product, discount_band, {integer('units_sold')} AS units_sold,
        {amount('manufacturing_price', 10)} AS manufacturing_price,
-       {amount('sale_price', 10)} AS sale_price, {amount('gross_sales')} AS gross_sales,
-       {amount('discounts')} AS discounts, {amount('sales')} AS sales, {amount('cogs')} AS cogs,
-       {amount('profit')} AS profit, {day_first_date('date')} AS date,
+       {amount('sale_price', 10)} AS sale_price, {amount('gross_sales', 12)} AS gross_sales,
+       {amount('discounts', 12)} AS discounts, {amount('sales', 12)} AS sales, {amount('cogs', 12)} AS cogs,
+       {amount('profit', 12)} AS profit, {day_first_date('date')} AS date,
        {integer('month_number')} AS month_number, month_name, {integer('year')} AS year, file_id
 FROM current"""
 
@@ -95,14 +95,15 @@ SELECT id, count(DISTINCT ({FIELDS})) AS variants, count(*) AS lines,
 FROM current GROUP BY id HAVING count(DISTINCT ({FIELDS})) >= 2"""
 
 LOSS_MAKING_ROWS_SQL = f"""WITH {CLEAN}
-SELECT id, country, segment, product, {amount('sales')} AS sales, {amount('profit')} AS profit,
+SELECT id, country, segment, product, {amount('sales', 12)} AS sales, {amount('profit', 12)} AS profit,
        CASE WHEN {amount('profit')} IS NULL THEN 'missing'
             WHEN {amount('profit')} = 0 THEN 'zero' ELSE 'negative' END AS reason
 FROM clean WHERE coalesce({amount('profit')} <= 0, true)"""
 
 PROFIT_MARGIN_ROWS_SQL = f"""WITH {CURRENT}, a AS (
   SELECT file_id, id, {amount('sales')} AS sales, {amount('profit')} AS profit FROM current)
-SELECT file_id, id, sales, profit, {margin('profit', 'sales')} AS margin FROM a"""
+SELECT file_id, id, TRY_CAST(sales AS DECIMAL(12,2)) AS sales, TRY_CAST(profit AS DECIMAL(12,2)) AS profit,
+       {margin('profit', 'sales')} AS margin FROM a"""
 
 AMOUNT_IDENTITY_VIOLATIONS_SQL = f"""WITH {CURRENT}, a AS (
   SELECT file_id, id,
@@ -203,7 +204,7 @@ FROM m a LEFT JOIN m b ON a.country = b.country AND a.idx = b.idx + 1"""
 
 AGGREGATE_BY_SPEC_SQL = f"""WITH {CURRENT}, t AS (
   SELECT segment, {integer('units_sold')} AS units_sold, {amount('sale_price', 10)} AS sale_price,
-         {amount('profit')} AS profit, id FROM current)
+         {amount('profit', 12)} AS profit, id FROM current)
 SELECT segment, sum(units_sold) AS sum_units_sold, min(sale_price) AS min_sale_price,
        max(sale_price) AS max_sale_price,
        CAST(sum(profit) AS DOUBLE) / nullif(count(profit), 0) AS avg_profit,
@@ -421,3 +422,15 @@ observed AS (
 SELECT run_month, 'observation' AS kind, name, CAST(value AS DOUBLE) AS value, CAST(NULL AS BOOLEAN) AS passed
 FROM (UNPIVOT observed ON rows, country, product, total_sales, sum_profit, avg_profit INTO NAME name VALUE value)
 UNION ALL SELECT run_month, 'rule', 'ColumnCount > 0', 5.0, true FROM months"""
+
+PRODUCT_PRICE_OUTLIERS_SQL = f"""WITH {CURRENT}, priced AS (
+  SELECT id, product, {amount('sale_price')} AS price, min(file_id) AS file_id FROM current
+  WHERE segment IS NOT NULL AND country IS NOT NULL AND product IS NOT NULL AND {amount('sales')} IS NOT NULL
+  GROUP BY {FIELDS}),
+ordered AS (
+  SELECT product, price, row_number() OVER (PARTITION BY product ORDER BY price) AS place, count(*) OVER (PARTITION BY product) AS n
+  FROM priced WHERE price IS NOT NULL),
+medians AS (SELECT product, CAST(sum(price) AS DECIMAL(34,2)) * CAST(2 // count(*) AS DECIMAL(1,0)) AS twice FROM ordered
+            WHERE place IN ((n + 1) // 2, n // 2 + 1) GROUP BY product)
+SELECT id, product, price AS sale_price, CAST(twice AS DOUBLE) / 2 AS median_price, file_id
+FROM priced JOIN medians USING (product) WHERE abs(2 * price - twice) > twice / 2"""
