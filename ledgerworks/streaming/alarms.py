@@ -5,30 +5,30 @@ within the lateness limit of its measurement time; so once the newest
 counted measurement is at ``T``, no period ending at or before ``T - limit``
 can still change, and its transition is final.
 
-Each micro-batch appends its counted samples to a sample table, moves the
-final-period bound forward and emits the transitions of periods that became
-final in this batch. The states are recomputed from the sample table over
-only the periods a new transition can depend on. Every output is written to
-a folder named by the batch id and skipped when already complete, so a
-replayed batch neither repeats nor loses a transition.
+Every series keeps the statistics of its latest periods as state. A timer at a
+period's end fires when the watermark passes it: the period and those before it
+then decide the alarm's state, and a change is appended to the transitions. A
+second timer drops the period once no later one depends on it, so a series that
+stops reporting leaves nothing behind. Samples are summed up per period where
+they are read, so a busy instance sends few rows to the task that keeps its
+state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
-from ledgerworks.operators import alarms
-from ledgerworks.streaming.ingest import (
-    BATCH_COLUMN, ensure_table, read_batches, write_batch_once,
-)
-
-PROGRESS_SCHEMA = StructType([StructField("newest_ts", TimestampType()),
-                              StructField("final_before", TimestampType())])
+from ledgerworks.functions.parse import period_index
+from ledgerworks.operators.alarms import ALARM, INSUFFICIENT, OK, RULE_COLUMNS, SERIES
+from ledgerworks.session import broadcast_if_small
 
 TRANSITIONS_SCHEMA = StructType([
     StructField("alarm_name", StringType()), StructField("resource", StringType()),
@@ -37,6 +37,9 @@ TRANSITIONS_SCHEMA = StructType([
 ])
 
 TRANSITION_COLUMNS = ["alarm_name", "resource", "storage_type", "period_start", "state", "value"]
+STATE_KEYS = ["alarm_name", *SERIES, *RULE_COLUMNS[1:]]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def counted(samples: DataFrame, lateness: dt.timedelta) -> DataFrame:
@@ -45,59 +48,108 @@ def counted(samples: DataFrame, lateness: dt.timedelta) -> DataFrame:
     return samples.where(F.unix_micros("received_at") - F.unix_micros("ts") <= limit)
 
 
+def summed_up(samples: DataFrame) -> DataFrame:
+    """Count, sum, minimum and maximum of the samples of each series and period that a task reads together."""
+    keys = [*STATE_KEYS, "period_idx"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.Table.from_batches([batch]).group_by(keys).aggregate([("value", f) for f in ("count", "sum", "min", "max")])
+            names = [*keys, "value_count", "value_sum", "value_min", "value_max"]
+            yield from sums.select(names).rename_columns([*keys, "samples", "total", "least", "most"]).to_batches()
+
+    types = StructType([samples.schema[k] for k in keys]).add("samples", "long").add("total", "double").add("least", "double").add("most", "double")
+    return samples.mapInArrow(run, types)
+
+
+def series_alarms() -> StatefulProcessor:
+    """The state of one rule's series; built here so that it is sent to the workers by value."""
+    keys, alarm, ok, insufficient = STATE_KEYS, ALARM, OK, INSUFFICIENT
+    columns = TRANSITION_COLUMNS
+
+    class SeriesAlarms(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.periods = handle.getMapState("periods", "idx long", "samples long, total double, least double, most double")
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            rule = dict(zip(keys, key, strict=True))
+            for batch in rows:
+                for idx, samples, total, least, most in zip(*(batch[c].tolist() for c in ("period_idx", "samples", "total", "least", "most")), strict=True):
+                    if self.periods.containsKey((idx,)):
+                        before = self.periods.getValue((idx,))
+                        samples, total, least, most = samples + before[0], total + before[1], min(least, before[2]), max(most, before[3])
+                    else:
+                        for last in (idx, idx + rule["evaluation_periods"] + 1):
+                            self.handle.registerTimer((last + 1) * rule["period_seconds"] * 1000)
+                    self.periods.updateValue((idx,), (samples, total, least, most))
+            return iter(())
+
+        def statistic(self, rule: dict, idx: int) -> float | None:
+            if not self.periods.containsKey((idx,)):
+                return None
+            samples, total, least, most = self.periods.getValue((idx,))
+            return {"Average": total / samples, "Maximum": most, "Minimum": least, "Sum": total, "SampleCount": float(samples)}[rule["statistic"]]
+
+        def state_at(self, rule: dict, idx: int) -> str:
+            values = [self.statistic(rule, idx - i) for i in range(rule["evaluation_periods"])]
+            if None in values:
+                return insufficient
+            limit = rule["threshold"]
+            breaches = {
+                "GreaterThanThreshold": lambda v: v > limit, "GreaterThanOrEqualToThreshold": lambda v: v >= limit,
+                "LessThanThreshold": lambda v: v < limit, "LessThanOrEqualToThreshold": lambda v: v <= limit,
+            }[rule["comparison"]]
+            return alarm if all(map(breaches, values)) else ok
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            rule = dict(zip(keys, key, strict=True))
+            idx = expiredTimerInfo.getExpiryTimeInMs() // 1000 // rule["period_seconds"] - 1
+            value, now = self.statistic(rule, idx), self.state_at(rule, idx)
+            told = value is not None and (now == alarm or (now == ok and rule["sends_ok"])) and now != self.state_at(rule, idx - 1)
+            old = idx - rule["evaluation_periods"] - 1
+            if self.periods.containsKey((old,)):
+                self.periods.removeKey((old,))
+            if told:
+                start = pd.Timestamp(idx * rule["period_seconds"], unit="s", tz="UTC")
+                yield pd.DataFrame([(*key[:3], start, now, value)], columns=columns)
+
+        def close(self) -> None:
+            pass
+
+    return SeriesAlarms()
+
+
 def transitions_stream(spark: SparkSession, landing_dir: str, schema: StructType,
                        rules: DataFrame, root: str, checkpoint: str,
                        lateness: dt.timedelta = dt.timedelta(minutes=10)) -> StreamingQuery:
     """Start the transitions query; process what has arrived, then stop.
 
-    ``root`` holds three batch-partitioned tables: ``samples`` (counted
-    samples), ``progress`` (the final-period bound after each batch) and
-    ``transitions`` (the emitted rows).
+    Final transitions are appended to the files below ``root``. The query keeps
+    its state in RocksDB, which it asks for while it starts.
     """
-    samples_root, progress_root, out_root = (f"{root}/samples", f"{root}/progress",
-                                             f"{root}/transitions")
-    ensure_table(spark, samples_root, schema)
-    ensure_table(spark, progress_root, PROGRESS_SCHEMA)
-    ensure_table(spark, out_root, TRANSITIONS_SCHEMA)
-    lookback = rules.agg(
-        F.max((F.col("evaluation_periods") + 1) * F.col("period_seconds")).alias("s")
-    ).first()["s"]
-    lateness_s = lateness.total_seconds()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(counted(batch, lateness), samples_root, batch_id)
-        mine = read_batches(spark, samples_root, schema).where(F.col(BATCH_COLUMN) == batch_id)
-        before = read_batches(spark, progress_root, PROGRESS_SCHEMA, before=batch_id).agg(
-            F.max("newest_ts").alias("t"), F.max("final_before").alias("b")).first()
-        batch_newest = mine.agg(F.max("ts").alias("t")).first()["t"]
-        newest = max([t for t in (before["t"], batch_newest) if t is not None], default=None)
-        previous = before["b"]
-        if newest is None:
-            return
-        bound = newest - dt.timedelta(seconds=lateness_s)
-        stored = read_batches(spark, samples_root, schema).where(F.col(BATCH_COLUMN) <= batch_id)
-        if previous is not None:
-            stored = stored.where(F.col("ts") >= F.lit(previous - dt.timedelta(seconds=lookback)))
-        states = alarms.alarm_states(stored.drop(BATCH_COLUMN), rules)
-        end = F.timestamp_seconds((F.col("period_idx") + 1) * F.col("period_seconds"))
-        final = end <= F.lit(bound)
-        if previous is not None:
-            final = final & (end > F.lit(previous))
-        new = alarms.transitions(states).where(final).select(*TRANSITION_COLUMNS)
-        write_batch_once(new, out_root, batch_id)
-        progress = spark.createDataFrame([(newest, bound)], PROGRESS_SCHEMA)
-        write_batch_once(progress, progress_root, batch_id)
-
-    return (
-        spark.readStream.schema(schema).parquet(landing_dir)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    seconds = int(lateness.total_seconds())
+    rule = broadcast_if_small(rules.select("namespace", "metric_name", *RULE_COLUMNS), 10_000)
+    samples = (
+        counted(spark.readStream.schema(schema).parquet(landing_dir), lateness)
+        .withWatermark("ts", f"{seconds} seconds").dropDuplicates(["sample_id", "ts"])
+        .where(F.col("value").isNotNull()).join(rule, ["namespace", "metric_name"])
+        .select(*STATE_KEYS, period_index("ts", "period_seconds").alias("period_idx"), "value")
+    )
+    found = summed_up(samples).groupBy(*STATE_KEYS).transformWithStateInPandas(
+        series_alarms(), TRANSITIONS_SCHEMA, "Append", "EventTime"
     )
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return (
+            found.writeStream.format("parquet").outputMode("append").option("path", f"{root}/transitions")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        )
+    finally:
+        spark.conf.set(STATE_STORE, store)
 
 
 def read_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Every transition emitted so far."""
-    return read_batches(spark, f"{root}/transitions", TRANSITIONS_SCHEMA).select(
-        *TRANSITION_COLUMNS)
+    return spark.read.schema(TRANSITIONS_SCHEMA).parquet(f"{root}/transitions").select(*TRANSITION_COLUMNS)
