@@ -69,3 +69,16 @@ FROM (SELECT file_id, unnest(failed_columns) AS column_name FROM r) JOIN f USING
 GROUP BY file_id, column_name"""
 
 STAGED_ROWS_SQL = f"WITH {CONVERTED} SELECT * FROM staged"
+
+DAILY_SUMMARY_CHANGE_FEED_SQL = f"""WITH conv AS (SELECT *, {_CONVERTED} FROM ledger_lines),
+loaded AS (
+  SELECT file_id, s_date AS transaction_date, product AS category, coalesce(s_sales, 0) AS amount FROM conv
+  WHERE len(list_filter([{_FAILED}], lambda x: x IS NOT NULL)) = 0),
+landings AS (
+  SELECT file_id, landed_at, lag(file_id) OVER (PARTITION BY source_file ORDER BY landed_at, file_id) AS replaces
+  FROM (SELECT DISTINCT source_file, landed_at, file_id FROM ledger_lines)),
+signed AS (
+  SELECT a.file_id, landed_at, transaction_date, category, 1 AS n, amount FROM landings a JOIN loaded USING (file_id)
+  UNION ALL SELECT a.file_id, landed_at, transaction_date, category, -1, -amount FROM landings a JOIN loaded b ON b.file_id = a.replaces)
+SELECT file_id, landed_at, transaction_date, category, sum(n) AS count_change, sum(amount) AS amount_change
+FROM signed GROUP BY ALL HAVING sum(n) <> 0 OR sum(amount) <> 0"""

@@ -45,10 +45,31 @@ def read_batches(spark: SparkSession, root: str, schema: StructType,
     return df if before is None else df.where(F.col(BATCH_COLUMN) < before)
 
 
+# Batches after which the file names taken so far are written together.
+NAMES_PER_SNAPSHOT = 20
+
 NAMES_SCHEMA = StructType([StructField("source_file", StringType()),
                            StructField("file_id", LongType())])
 
 
+def taken_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """File names taken in all batches before ``batch_id``.
+
+    Every NAMES_PER_SNAPSHOT batches the names so far are written as one
+    snapshot, so a batch opens that and the few batches since, however many
+    there were before.
+    """
+    start = batch_id - batch_id % NAMES_PER_SNAPSHOT
+    parts = [f"{root}/{BATCH_COLUMN}={b}" for b in range(start, batch_id)]
+    if start:
+        snapshot = f"{root}_snapshots/{start}"
+        if not path_exists(spark, f"{snapshot}/_SUCCESS"):
+            earlier = taken_before(spark, root, start - 1).unionByName(spark.read.schema(NAMES_SCHEMA).parquet(f"{root}/{BATCH_COLUMN}={start - 1}"))
+            earlier.write.mode("overwrite").parquet(snapshot)
+        parts.append(snapshot)
+    return spark.read.schema(NAMES_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], NAMES_SCHEMA)
+
+
 def first_landings_of_batch(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Per file name in the batch, its earliest landing, unless the name was seen."""
     firsts = landing_per_file(batch, latest=False)
@@ -66,11 +87,11 @@ def ingest_stream(spark: SparkSession, landing_dir: str, schema: StructType, tab
     ensure_table(spark, names_root, NAMES_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, names_root, NAMES_SCHEMA, before=batch_id)
+        seen = taken_before(spark, names_root, batch_id)
         new = first_landings_of_batch(batch, seen)
         write_batch_once(new, names_root, batch_id)
         # A landing may arrive in several batches: all that were taken so far count.
-        accepted = read_batches(spark, names_root, NAMES_SCHEMA, before=batch_id + 1).select("file_id")
+        accepted = taken_before(spark, names_root, batch_id + 1).select("file_id")
         lines = batch.join(broadcast_if_small(accepted), "file_id", "left_semi")
         write_batch_once(lines.select(*LEDGER_FIELDS, "file_id"), table_root, batch_id)
 
