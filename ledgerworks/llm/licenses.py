@@ -25,22 +25,28 @@ CONTAINED = 0.8
 BAND_ROWS = 2
 MISSED = 1e-4
 
-# Short license notices as they stand in published works, by SPDX identifier.
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+BSD_TWO_CLAUSES = BSD_OPENING + " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+
+# License notices as they stand in published works, and what license texts start
+# with, by SPDX identifier. BSD stands for the opening that its licenses share.
 TEMPLATES = {
-    "AGPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
+    "AGPL-3.0": ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", "Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
+    "BSD": [BSD_OPENING],
+    "BSD-2-Clause": [BSD_TWO_CLAUSES],
+    "BSD-3-Clause": [BSD_TWO_CLAUSES + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "GPL-2.0": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991", "This work is licensed under the GNU General Public License, version 2.", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version."],
+    "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "LGPL-2.1": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version."],
-    "LGPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "LGPL-2.1": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version."],
+    "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["Mozilla Public License Version 2.0 1. Definitions", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 EDGES = re.compile(rb"^[^a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff]+$")
@@ -114,8 +120,9 @@ class TemplateIndex:
         """``license, first word, words, contained`` of the notices around the places ``hits``.
 
         Windows without a single shingle of any template cannot hold a notice
-        and are passed over. Of overlapping finds the most complete one stays,
-        then the longest, then the first by name.
+        and are passed over. Of overlapping finds the one with most shingles of
+        its template stays, then the most complete, then the first by name; so
+        the words that only one of two like licenses has tell them apart.
         """
         found = {}
         for length in self.lengths:
@@ -127,14 +134,16 @@ class TemplateIndex:
                     continue
                 for template in {t for band in enumerate(self.signature(window)) for t in self.table.get(band, ())}:
                     inside = np.flatnonzero(np.isin(window, self.sets[template]))
-                    share = len(np.unique(window[inside])) / len(self.sets[template])
+                    matched = len(np.unique(window[inside]))
+                    share = matched / len(self.sets[template])
                     if share >= CONTAINED:
                         first, end = start + int(inside[0]), start + int(inside[-1]) + SHINGLE
                         # A differing number ends the common shingles up to SHINGLE words early.
                         if np.isin(self.versions[template], words[max(first - SHINGLE, 0) : end + SHINGLE]).all():
-                            found[self.names[template], first, end - first] = share
+                            key = self.names[template], first, end - first
+                            found[key] = max(found.get(key, (0, 0)), (matched, share))
         kept: list[tuple[str, int, int, float]] = []
-        for (name, first, size), share in sorted(found.items(), key=lambda f: (-f[1], -f[0][2], f[0])):
+        for (name, first, size), (_, share) in sorted(found.items(), key=lambda f: (-f[1][0], -f[1][1], f[0])):
             if all(first + size <= k[1] or k[1] + k[2] <= first for k in kept):
                 kept.append((name, first, size, share))
         return sorted(kept, key=lambda k: k[1])

@@ -67,6 +67,16 @@ def test_rules_and_hosts(spark):
     assert {r["verdict"] for r in only_allowed.collect()} == {"allow"}
 
 
+def test_words_decide_whatever_the_spelling(spark):
+    """Harmless names with hyphens and harmful ones without, of words and fillers put together anew."""
+    harmless = ["open-library", "the-old-museum", "grand-theatre", "a-weather-map", "school-of-music", "new-physics-books", "rural-railway", "kids-science"]
+    harmful = ["onlinecasino", "megapokerroom", "cheappillsnow", "freewarez", "bigjackpotwin", "sportsbettingtips", "paydaycash", "luxuryreplica"]
+    truth = {f"{n}.example.org": label for label, names in (("allow", harmless), ("block", harmful)) for n in names}
+    pages = spark.createDataFrame([(i, f"https://{h}/p/{i}") for i, h in enumerate(truth)], "page_id long, url string")
+    found = {r["host"]: r["verdict"] for r in urls.filter_urls(pages, {}, urls.example_urls(spark)).collect()}
+    assert sum(found[h] == label for h, label in truth.items()) >= 0.85 * len(truth), found
+
+
 def test_trees_judge_held_out_urls(spark):
     # Some hosts of each kind are kept from training.
     held = F.pmod(F.xxhash64(F.regexp_extract("url", r"([a-z0-9-]+)\.example", 1)), F.lit(4)) == 0

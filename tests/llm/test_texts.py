@@ -158,6 +158,38 @@ def test_license_versions_and_headers(spark):
     assert sorted((r["doc_id"], r["license"]) for r in licenses.scan_licenses(docs).collect()) == sorted((n, n) for n in texts if n != "none")
 
 
+def test_like_licenses_are_told_apart(spark):
+    two, three = licenses.TEMPLATES["BSD-2-Clause"][0], licenses.TEMPLATES["BSD-3-Clause"][0]
+    texts = {
+        "BSD-2-Clause": f"Copyright 2020 {two} THIS SOFTWARE IS PROVIDED AS IS", "BSD-3-Clause": three.replace("the copyright holder nor", "Example Labs nor"),
+        "BSD": licenses.BSD_OPENING, "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((n, n) for n in texts)
+
+
+def test_bands_miss_nothing_that_a_full_comparison_finds(monkeypatch):
+    draw = random.Random(8)
+    texts = []
+    for notice in sum(licenses.TEMPLATES.values(), []) * 3:
+        words = notice.split()
+        for _ in range(len(words) // 25):
+            words[draw.randrange(len(words))] = "changed"
+        texts.append(" ".join([f"w{draw.randrange(900)}" for _ in range(draw.randrange(90))] + words + ["end"] * draw.randrange(9)))
+
+    def found(index):
+        for text in texts:
+            words = licenses._hash_words(text.encode().split())[0]
+            yield index.scan(words, np.flatnonzero(np.isin(licenses.shingle_hashes(words), index.known)))
+
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    with_bands = list(found(index))
+    index.table = {(0, 0): list(range(len(index.names)))}  # every window meets every template
+    monkeypatch.setattr(index, "signature", lambda window: [0])
+    assert with_bands == list(found(index))
+    assert sum(map(len, with_bands)) > 0.8 * len(texts)
+
+
 def test_bands_reach_their_probability():
     for similarity in (0.3, 0.5, 0.8):
         assert (1 - similarity**2) ** licenses.bands_for(similarity) <= licenses.MISSED
