@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 from ledgerworks.llm.words import WordTable, in_fold, sums, text_chunks
 
 ORDER = 4
+# A byte of a text in a known language costs less than this many times what is typical.
+STRANGE = 4.0
+# So many bytes at full cost are added to each language's own, so that little text does not make others strange.
+UNKNOWN_BYTES = 10_000
+# Shorter texts, such as names and numbers, say too little about their language.
+LEAST_WORDS = 10
 UNDETERMINED = "und"
 
 
@@ -32,12 +38,14 @@ class ContextTrees:
 
     ``grams[k]`` holds the sorted keys of byte sequences of length k + 1 and
     their counts per language; ``contexts[k]`` the keys of contexts of length k
-    with their totals and numbers of different followers.
+    with their totals and numbers of different followers. ``typical`` is what a
+    byte of each language's own texts costs on average.
     """
 
     languages: list[str]
     grams: list[tuple[np.ndarray, np.ndarray]]
     contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    typical: np.ndarray
 
 
 def _windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,10 +69,10 @@ def build_trees(texts_by_language: dict[str, list[bytes]]) -> ContextTrees:
     """Count the context trees of each language from its texts."""
     languages = sorted(texts_by_language)
     if not languages:
-        return ContextTrees([], [], [])
+        return ContextTrees([], [], [], np.zeros(0))
     found: list[list[tuple[np.ndarray, np.ndarray]]] = []
-    for language in languages:
-        counts = Counter(w for t in texts_by_language[language] for w in t.split())
+    counted = [Counter(w for t in texts_by_language[language] for w in t.split()) for language in languages]
+    for counts in counted:
         words = list(counts)
         key, inside, starts = _windows(words)
         times = np.repeat(np.fromiter(counts.values(), np.int64, len(words)), np.diff(starts))
@@ -83,7 +91,13 @@ def build_trees(texts_by_language: dict[str, list[bytes]]) -> ContextTrees:
         grams.append((keys, counts))
         above, first = np.unique(keys >> np.uint64(8), return_index=True)
         contexts.append((above, np.add.reduceat(counts, first), np.add.reduceat((counts > 0).astype(float), first)))
-    return ContextTrees(languages, grams, contexts)
+    trees = ContextTrees(languages, grams, contexts, np.zeros(len(languages)))
+    for i, counts in enumerate(counted):
+        times = np.fromiter(counts.values(), np.int64, len(counts))
+        bits = word_code_lengths(trees, list(counts))[:, i] @ times
+        size = np.fromiter(map(len, counts), np.int64, len(counts)) @ times
+        trees.typical[i] = (bits + 8 * UNKNOWN_BYTES) / (size + UNKNOWN_BYTES)
+    return trees
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,26 +155,29 @@ def train_languages(docs: DataFrame, per_language: int = 1_000) -> ContextTrees:
 
 
 def _predictor(fields: dict):
-    """Names and scores of the languages of a chunk of texts, for use in a task."""
+    """Names and scores of the languages of a chunk of texts, and which are in none of them, for use in a task."""
     trees = ContextTrees(**fields)
     names = np.array([*trees.languages, UNDETERMINED], object)
 
     def describe(words: list[bytes]) -> tuple[np.ndarray, ...]:
         letters = np.fromiter(map(_has_letter, words), bool, len(words))
-        return letters, word_code_lengths(trees, words) if trees.languages else np.zeros((len(words), 0))
+        bits = word_code_lengths(trees, words) if trees.languages else np.zeros((len(words), 0))
+        return letters, bits, np.fromiter(map(len, words), np.int64, len(words))
 
     table = WordTable(describe)
 
-    def predict(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def predict(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         slots, starts = table.look_up([t.split() for t in texts])
-        best, score = np.full(len(texts), len(trees.languages)), np.zeros(len(texts))
+        best, score, strange = np.full(len(texts), len(trees.languages)), np.zeros(len(texts)), np.zeros(len(texts), bool)
         if len(slots) and trees.languages:
             bits = sums(table[1][slots], starts)
             lettered = sums(table[0][slots], starts) > 0
             mean = (bits - bits.min(1, keepdims=True)) / np.maximum(np.diff(starts), 1)[:, None]
             best = np.where(lettered, bits.argmin(1), best)
             score = np.where(lettered, 1 / np.exp2(-mean).sum(1), 0.0)
-        return names[best], score
+            per_byte = bits / np.maximum(sums(table[2][slots], starts), 1)[:, None]
+            strange = (np.diff(starts) >= LEAST_WORDS) & (per_byte > STRANGE * trees.typical).all(1)
+        return names[best], score, strange
 
     return predict
 
@@ -179,7 +196,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
         predict = _predictor(shared.value)
         for batch in batches:
             for part, texts in text_chunks(batch):
-                names, score = predict(texts)
+                names, score, _ = predict(texts)
                 ids = batch.column("doc_id")[part.start : part.stop]
                 yield pa.RecordBatch.from_arrays([ids, pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
@@ -187,14 +204,20 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language can be told."""
+    """The rows of ``docs``, with all their columns, whose language can be told.
+
+    Texts without letters are left out, and so are those of LEAST_WORDS words or
+    more that are far too costly to code in every language, such as garbled text
+    and languages never learned.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vars(trees))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = _predictor(shared.value)
         for batch in batches:
             for part, texts in text_chunks(batch):
-                yield batch.slice(part.start, len(texts)).filter(pa.array(predict(texts)[0] != UNDETERMINED))
+                names, _, strange = predict(texts)
+                yield batch.slice(part.start, len(texts)).filter(pa.array((names != UNDETERMINED) & ~strange))
 
     return docs.mapInArrow(run, docs.schema)
 

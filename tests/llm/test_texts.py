@@ -26,6 +26,15 @@ def test_held_out_languages(spark, small):
     assert sum(r["lang_pred"] == truth[r["doc_id"]] for r in held) >= 0.95 * len(held)
 
 
+def test_garbled_texts_are_left_out(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").where("text is not null")
+    draw = random.Random(3)
+    garbled = [(-i, " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60))) for i in range(1, 30)]
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(garbled, "doc_id long, text string"))
+    kept = {r["doc_id"] for r in language.keep_identified(rows, language.train_languages(docs)).collect()}
+    assert min(kept) >= 0 and len(kept) >= 0.99 * docs.count()
+
+
 def test_code_lengths_follow_the_counts():
     trees = language.build_trees({"a": [b"ab ab ac"]})
     # After the space: a. After "a": b twice and c once, two kinds, so b costs log2(5 / 2) bits.
