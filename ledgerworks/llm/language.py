@@ -26,7 +26,7 @@ ORDER = 4
 # A byte of a text in a known language costs less than this many times what is typical.
 STRANGE = 4.0
 # So many bytes at full cost are added to each language's own, so that little text does not make others strange.
-UNKNOWN_BYTES = 10_000
+UNKNOWN_BYTES = 1_000
 # Shorter texts, such as names and numbers, say too little about their language.
 LEAST_WORDS = 10
 UNDETERMINED = "und"
@@ -93,9 +93,10 @@ def build_trees(texts_by_language: dict[str, list[bytes]]) -> ContextTrees:
         contexts.append((above, np.add.reduceat(counts, first), np.add.reduceat((counts > 0).astype(float), first)))
     trees = ContextTrees(languages, grams, contexts, np.zeros(len(languages)))
     for i, counts in enumerate(counted):
-        times = np.fromiter(counts.values(), np.int64, len(counts))
-        bits = word_code_lengths(trees, list(counts))[:, i] @ times
-        size = np.fromiter(map(len, counts), np.int64, len(counts)) @ times
+        words, times = list(counts), np.fromiter(counts.values(), np.int64, len(counts))
+        # A few words at a time, since each byte takes several numbers per language.
+        bits = sum(word_code_lengths(trees, words[a : a + 5_000])[:, i] @ times[a : a + 5_000] for a in range(0, len(words), 5_000))
+        size = np.fromiter(map(len, words), np.int64, len(words)) @ times
         trees.typical[i] = (bits + 8 * UNKNOWN_BYTES) / (size + UNKNOWN_BYTES)
     return trees
 
