@@ -161,6 +161,47 @@ def transitions(states: DataFrame) -> DataFrame:
     )
 
 
+def backtest(samples: DataFrame, rules: DataFrame, percents: list[int], most_periods: int) -> DataFrame:
+    """Alarms that each rule would have raised with other thresholds and evaluation periods.
+
+    Every rule is tried with each of ``percents`` of its threshold and with 1
+    to ``most_periods`` evaluation periods; a period breaches when its statistic
+    lies above the threshold tried. The lowest of the last ``n`` values decides
+    that for all thresholds at once, so periods are copied forward once for all
+    settings, as for the alarm states.
+    """
+    stats = period_statistics(rule_samples(samples, rules))
+    spread = stats.select(
+        "alarm_name", *SERIES, "threshold", "value", "period_idx", F.explode(F.sequence(F.lit(0), F.lit(most_periods))).alias("j")
+    )
+    past = spread.groupBy("alarm_name", *SERIES, "threshold", (F.col("period_idx") + F.col("j")).alias("period_idx")).agg(
+        *[F.max(F.when(F.col("j") == j, F.col("value"))).alias(f"v{j}") for j in range(most_periods + 1)]
+    )
+
+    def lowest(first: int, n: int) -> Column:
+        values = F.array(*[F.col(f"v{j}") for j in range(first, first + n)])
+        return F.when(F.forall(values, lambda v: v.isNotNull()), F.array_min(values))
+
+    tried = F.array(*[
+        F.struct(F.lit(n).alias("evaluation_periods"), lowest(0, n).alias("now"), lowest(1, n).alias("before"))
+        for n in range(1, most_periods + 1)
+    ])
+    percent = F.explode(F.array(*[F.lit(p) for p in percents])).alias("threshold_percent")
+    # The rule's own threshold is taken as it is, without rounding.
+    limit = F.when(F.col("threshold_percent") == 100, F.col("threshold")).otherwise(F.col("threshold") * F.col("threshold_percent") / 100)
+    setting = ["alarm_name", "threshold_percent", "evaluation_periods"]
+    in_alarm = past.select("alarm_name", "resource", "threshold", F.inline(tried)).where("now is not null").select("*", percent).where(F.col("now") > limit)
+    per_resource = in_alarm.groupBy(*setting, "resource").agg(
+        F.count_if(~F.coalesce(F.col("before") > limit, F.lit(False))).alias("alarms"), F.count(F.lit(1)).alias("alarm_periods")
+    )
+    found = per_resource.groupBy(*setting).agg(
+        F.sum("alarms").alias("alarms"), F.sum("alarm_periods").alias("alarm_periods"), F.count("resource").alias("resources")
+    )
+    settings = rules.select("alarm_name", percent).select("*", F.explode(F.sequence(F.lit(1), F.lit(most_periods))).alias("evaluation_periods"))
+    counts = {c: F.coalesce(c, F.lit(0).cast("long")) for c in ("alarms", "alarm_periods", "resources")}
+    return settings.join(found, setting, "left").withColumns(counts)
+
+
 def empty_period_runs(stats: DataFrame) -> DataFrame:
     """Runs of empty periods between a series' first and last non-empty period.
 

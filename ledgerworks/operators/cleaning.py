@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.parse import is_amount, ledger_amount
@@ -44,18 +44,18 @@ def rename_field(df: DataFrame, old: str, new: str) -> DataFrame:
     return df.withColumnRenamed(old, new)
 
 
+def is_complete(sales: str = "sales") -> Column:
+    """Whether a line has segment, country, product and a readable sales amount; blank text counts as present."""
+    return F.col("segment").isNotNull() & F.col("country").isNotNull() & F.col("product").isNotNull() & is_amount(sales)
+
+
 def drop_incomplete(df: DataFrame, sales: str = "sales") -> DataFrame:
     """Drop lines lacking segment, country or product, or a readable sales amount.
 
     Blank text counts as present; only nulls are missing. A null profit alone
     keeps the line.
     """
-    return df.where(
-        F.col("segment").isNotNull()
-        & F.col("country").isNotNull()
-        & F.col("product").isNotNull()
-        & is_amount(sales)
-    )
+    return df.where(is_complete(sales))
 
 
 def drop_duplicate_rows(df: DataFrame, fields: list[str] = LEDGER_FIELDS) -> DataFrame:

@@ -10,7 +10,7 @@ ledger (incomplete lines dropped, exact repeats removed).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.parse import (
@@ -286,6 +286,50 @@ def segment_totals_by_landing_month(spark: SparkSession, base_dir: str) -> DataF
     })
 
 
+def expected_month_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each month's sales will come to once late files are in.
+
+    A month's sales so far are raised by the growth that earlier months showed
+    at the same age. Lines are totalled per month of their date and month of
+    landing first; all that follows works on those totals, whose number is
+    bounded by the calendar.
+    """
+    def month_number(day: Column) -> Column:
+        return F.year(day) * 12 + F.month(day) - 1
+
+    lines = (
+        cleaning.drop_incomplete(load_current_ledger(spark, base_dir))
+        .groupBy(*LEDGER_FIELDS)
+        .agg(F.min("landed_at").alias("first_landed_at"))
+    )
+    totals = stored(
+        lines.groupBy(month_number(parse_day_first_date("date")).alias("m"), month_number(utc_day("first_landed_at")).alias("landed"))
+        .agg(ledger_total("sales").alias("sales")),
+        "landed_months",
+    )
+    first, last = totals.agg(F.min("landed"), F.max("landed")).first()
+    months = spark.range(first or 0, (last or -1) + 1).select(F.col("id").cast("int").alias("m"))
+    added = totals.groupBy("m", F.greatest(F.col("landed") - F.col("m"), F.lit(0)).alias("age")).agg(F.sum("sales").alias("sales"))
+    by_age = Window.partitionBy("m").orderBy("age")
+    received = (
+        months.select("m", F.explode(F.sequence(F.lit(0), F.lit(last) - F.col("m"))).alias("age"))
+        .join(added, ["m", "age"], "left")
+        .withColumn("received", F.sum(F.coalesce("sales", F.lit(0))).over(by_age))
+        .withColumn("next", F.lead("received").over(by_age))
+    )
+    now, later = F.sum("received"), F.sum("next")
+    growth = received.where("next is not null").groupBy("age").agg(
+        F.when(now == 0, 1.0).otherwise(later.cast("double") / F.nullif(now.cast("double"), F.lit(0.0))).alias("growth")
+    )
+    ahead = growth.select(F.explode(F.sequence(F.lit(0), "age")).alias("age"), "growth").groupBy("age").agg(F.product("growth").alias("factor"))
+    latest = received.where(F.col("age") == F.lit(last) - F.col("m")).join(ahead, "age", "left")
+    return latest.select(
+        F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1)).alias("month"),
+        F.col("received").cast("decimal(22,2)").alias("received_sales"),
+        (F.col("received").cast("double") * F.coalesce("factor", F.lit(1.0))).alias("expected_sales"),
+    )
+
+
 def top_products_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three most profitable products of each country, ties kept.
 

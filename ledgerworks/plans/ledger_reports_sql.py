@@ -153,6 +153,25 @@ FROM monthly
 WINDOW w AS (PARTITION BY Country, Segment, Product ORDER BY landing_month
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+EXPECTED_MONTH_SALES_SQL = f"""WITH {CURRENT},
+firsts AS (
+  SELECT {FIELDS}, date_trunc('month', timezone('UTC', min(landed_at)))::DATE AS landed FROM current
+  WHERE segment IS NOT NULL AND country IS NOT NULL AND product IS NOT NULL AND {amount('sales')} IS NOT NULL
+  GROUP BY {FIELDS}),
+dated AS (SELECT date_trunc('month', {day_first_date('date')})::DATE AS m, landed, {amount('sales')} AS s FROM firsts),
+ends AS (SELECT min(landed) AS f, max(landed) AS l FROM firsts),
+months AS (SELECT unnest(generate_series(f, l, INTERVAL 1 MONTH))::DATE AS m, f, l FROM ends),
+ages AS (SELECT m, f, l, unnest(generate_series(0, datediff('month', m, l))) AS d FROM months),
+received AS (
+  SELECT a.m, a.f, a.l, a.d, coalesce(sum(s), 0) AS s FROM ages a
+  LEFT JOIN dated b ON a.m = b.m AND datediff('month', a.m, b.landed) <= a.d GROUP BY ALL),
+growth AS (
+  SELECT a.d, CASE WHEN sum(a.s) = 0 THEN 1 ELSE sum(b.s)::DOUBLE / sum(a.s)::DOUBLE END AS g
+  FROM received a JOIN received b ON a.m = b.m AND b.d = a.d + 1 GROUP BY a.d)
+SELECT m AS month, s AS received_sales,
+       s::DOUBLE * coalesce((SELECT product(g) FROM growth WHERE growth.d >= received.d), 1) AS expected_sales
+FROM received WHERE d = datediff('month', m, l)"""
+
 PROFITABLE_SEGMENT_TOTALS_SQL = f"""WITH {CLEAN}, p AS (
   SELECT *, {amount('sales')} AS s, {amount('profit')} AS pr FROM clean
   WHERE {amount('profit')} > 0)

@@ -59,6 +59,11 @@ def alarm_error_context(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def alarm_rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms of every rule at 50 to 150 percent of its threshold and 1 to 5 evaluation periods."""
+    return alarms.backtest(_samples(spark, base_dir), _rules(spark, base_dir), list(range(50, 151, 10)), 5)
+
+
 def metric_period_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sample count, mean, min and max per rule, series and non-empty period."""
     tagged = alarms.rule_samples(_samples(spark, base_dir), _rules(spark, base_dir))

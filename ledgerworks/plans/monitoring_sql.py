@@ -65,6 +65,24 @@ SELECT alarm_name, resource, storage_type, period_start, value, state FROM state
 ALARM_TRANSITIONS_SQL = f"""WITH {alarm_ctes(ALL_RULES)}
 SELECT alarm_name, resource, storage_type, period_start, state, value FROM transitions"""
 
+ALARM_RULE_BACKTEST_SQL = f"""WITH {alarm_ctes(ALL_RULES)},
+settings AS (
+  SELECT alarm_name, threshold * p / 100 AS th, p AS threshold_percent, n AS evaluation_periods
+  FROM rules, range(50, 151, 10) a(p), range(1, 6) b(n)),
+held AS (
+  SELECT s.alarm_name, threshold_percent, evaluation_periods, a.resource, a.storage_type, a.idx
+  FROM settings s JOIN periods a ON s.alarm_name = a.alarm_name
+  JOIN periods b ON a.alarm_name = b.alarm_name AND a.resource = b.resource AND a.storage_type IS NOT DISTINCT FROM b.storage_type
+   AND b.idx > a.idx - evaluation_periods AND b.idx <= a.idx AND b.value > s.th
+  GROUP BY ALL HAVING count(*) = evaluation_periods),
+starts AS (
+  SELECT *, coalesce(lag(idx) OVER (PARTITION BY alarm_name, threshold_percent, evaluation_periods, resource, storage_type
+                                    ORDER BY idx) <> idx - 1, true) AS raised
+  FROM held)
+SELECT alarm_name, threshold_percent, evaluation_periods, count(*) FILTER (WHERE raised) AS alarms,
+       count(idx) AS alarm_periods, count(DISTINCT resource) AS resources
+FROM settings LEFT JOIN starts USING (alarm_name, threshold_percent, evaluation_periods) GROUP BY ALL"""
+
 ALARM_ERROR_CONTEXT_SQL = f"""WITH {alarm_ctes(ALL_RULES)}, errors AS (
   SELECT * FROM log_records WHERE upper(trim(level)) = 'ERROR' QUALIFY row_number() OVER (PARTITION BY record_id) = 1),
 raised AS (

@@ -29,20 +29,20 @@ def _convert(name: str, kind: str, size: int | None) -> str:
     return day_first_date(name)
 
 
-_CONVERTED = ",\n         ".join(
+CONVERSIONS = ",\n         ".join(
     f"{_convert(n, k, s)} AS s_{n}" for n, k, s in STAGING_DECLARATION
 )
-_FAILED = ",\n    ".join(
+FAILED_COLUMNS = ",\n    ".join(
     f"CASE WHEN {n} IS NOT NULL AND s_{n} IS NULL THEN '{n}' END" for n, _, _ in STAGING_DECLARATION
 )
 
 CONVERTED = f"""{CURRENT},
 conv AS (
-  SELECT *, {_CONVERTED}
+  SELECT *, {CONVERSIONS}
   FROM current),
 checked AS (
   SELECT *, list_filter([
-    {_FAILED}], lambda x: x IS NOT NULL) AS failed_columns
+    {FAILED_COLUMNS}], lambda x: x IS NOT NULL) AS failed_columns
   FROM conv),
 staged AS (
   SELECT {', '.join(f's_{n} AS {n}' for n, _, _ in STAGING_DECLARATION)}
@@ -70,10 +70,10 @@ GROUP BY file_id, column_name"""
 
 STAGED_ROWS_SQL = f"WITH {CONVERTED} SELECT * FROM staged"
 
-DAILY_SUMMARY_CHANGE_FEED_SQL = f"""WITH conv AS (SELECT *, {_CONVERTED} FROM ledger_lines),
+DAILY_SUMMARY_CHANGE_FEED_SQL = f"""WITH conv AS (SELECT *, {CONVERSIONS} FROM ledger_lines),
 loaded AS (
   SELECT file_id, s_date AS transaction_date, product AS category, coalesce(s_sales, 0) AS amount FROM conv
-  WHERE len(list_filter([{_FAILED}], lambda x: x IS NOT NULL)) = 0),
+  WHERE len(list_filter([{FAILED_COLUMNS}], lambda x: x IS NOT NULL)) = 0),
 landings AS (
   SELECT file_id, landed_at, lag(file_id) OVER (PARTITION BY source_file ORDER BY landed_at, file_id) AS replaces
   FROM (SELECT DISTINCT source_file, landed_at, file_id FROM ledger_lines)),
