@@ -1,9 +1,10 @@
 """WARC archives of web pages with a two-level capture index.
 
 Each record is a gzip member of its own, so it can be read alone. The index
-sorts captures by reversed host and path and stores them in compressed blocks;
-a sparse directory holds the first key of each block. A lookup searches the
-directory, then one block, and reads just the record's bytes.
+sorts captures by reversed host and path and stores them in compressed blocks.
+Each index file ends with a sparse directory of its blocks' first keys; the
+directory table has one row for each file. A lookup searches the files, the
+directory of one, then one block, and reads just the record's bytes.
 
 Archives go to the shared folder through ``pyarrow.fs``, under new names for
 every attempt; only files of successful tasks are listed in the tables.
@@ -16,8 +17,10 @@ import hashlib
 import pickle
 import uuid
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
+from operator import itemgetter
 from urllib.parse import quote
 
 import pandas as pd
@@ -108,23 +111,26 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def build_index(captures: DataFrame, folder: str) -> DataFrame:
-    """Store the sorted captures in compressed blocks; return the sparse directory."""
+    """Store the sorted captures in compressed blocks; return where each index file keeps its directory."""
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, top = _store(folder)
         name, at = f"{uuid.uuid4().hex}.idx", 0
+        blocks = []
         with store.open_output_stream(f"{top}/{name}", compression=None) as out:
             for rows in parts:
-                found = []
                 for i in range(0, len(rows), BLOCK_CAPTURES):
                     some = rows.iloc[i : i + BLOCK_CAPTURES]
                     keys = list(zip(some["url_key"], some["page_id"].tolist(), strict=True))
                     places = list(zip(some["file"], some["start"].tolist(), some["size"].tolist(), strict=True))
                     data = zlib.compress(pickle.dumps((keys, places)))
                     out.write(data)
-                    found.append((*keys[0], name, at, len(data)))
+                    blocks.append((keys[0], at, len(data)))
                     at += len(data)
-                yield pd.DataFrame(found, columns=["first_key", "first_page", "file", "start", "size"])
+            data = zlib.compress(pickle.dumps(blocks))
+            out.write(data)
+        if blocks:
+            yield pd.DataFrame([(*blocks[0][0], name, at, len(data))], columns=["first_key", "first_page", "file", "start", "size"])
 
     tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = captures.repartitionByRange(tasks, "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
@@ -134,33 +140,34 @@ def build_index(captures: DataFrame, folder: str) -> DataFrame:
 def find_captures(wanted: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
     """Places of the records for ``wanted(url_key, page_id)``; a null page asks for all captures of the url.
 
-    The directory, one row for each BLOCK_CAPTURES captures, goes to every task.
+    Every task gets the list of index files, at most one for each shuffle
+    partition. It reads the directories and blocks of its own key range only.
     """
     spark = wanted.sparkSession
-    blocks = sorted(map(tuple, directory.collect()))
-    shared = spark.sparkContext.broadcast(blocks)
+    shared = spark.sparkContext.broadcast(sorted(((r["first_key"], r["first_page"]), r["file"], r["start"], r["size"]) for r in directory.collect()))
+
+    def holding(parts: list[tuple], low: tuple, high: tuple) -> list[tuple]:
+        """Parts that may hold keys from low to high; equal keys may begin in the part before."""
+        first = itemgetter(0)
+        return parts[max(bisect_left(parts, low, key=first) - 1, 0) : bisect_right(parts, high, key=first)]
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, top = _store(folder)
-        blocks = shared.value
-        firsts = [b[:2] for b in blocks]
-        loaded: tuple[int, tuple[list, list]] = (-1, ([], []))
+
+        @lru_cache(maxsize=4)  # lookups come in order: the directory and block in use, and those before them
+        def load(name: str, start: int, size: int):
+            with store.open_input_file(f"{top}/{name}") as file:
+                return pickle.loads(zlib.decompress(file.read_at(size, start)))
+
         for rows in parts:
             found = []
             for key, page_id in zip(rows["url_key"], rows["page_id"], strict=True):
-                any_page = pd.isna(page_id)
-                low = (key, -(1 << 63)) if any_page else (key, int(page_id))
-                i = max(bisect_left(firsts, low) - 1, 0)  # equal captures may begin in the block before
-                while i < len(blocks) and firsts[i] <= ((key, (1 << 63) - 1) if any_page else low):
-                    if loaded[0] != i:
-                        with store.open_input_file(f"{top}/{blocks[i][2]}") as file:
-                            loaded = i, pickle.loads(zlib.decompress(file.read_at(blocks[i][4], blocks[i][3])))
-                    keys, places = loaded[1]
-                    k = bisect_left(keys, low)
-                    while k < len(keys) and (keys[k][0] == key if any_page else keys[k] == low):
-                        found.append((keys[k][1], key, *places[k]))
-                        k += 1
-                    i += 1
+                low, high = ((key, -(1 << 63)), (key, (1 << 63) - 1)) if pd.isna(page_id) else ((key, int(page_id)),) * 2
+                for _, name, *place in holding(shared.value, low, high):
+                    for _, *block in holding(load(name, *place), low, high):
+                        keys, places = load(name, *block)
+                        for k in range(bisect_left(keys, low), bisect_right(keys, high)):
+                            found.append((keys[k][1], key, *places[k]))
             yield pd.DataFrame(found, columns=["page_id", "url_key", "file", "start", "size"])
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
