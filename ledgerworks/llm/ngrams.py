@@ -3,8 +3,9 @@
 Two documents link when ``100 * |A & B| >= percent * |A | B|``. The join finds
 the groups that such links connect, without listing all pairs of a group:
 
-1. Every text becomes its set of hashed n-grams. The hashes go to ranges of
-   the hash space, where their document frequencies are counted, and those
+1. Every text becomes its set of hashed n-grams. They are counted within chunks
+   of documents first. Each chunk sends one copy of an n-gram with its count to
+   a range of the hash space, where the counts are added up, and those
    occurring more than once come back. N-grams of one document only cannot
    match, yet they come first in the rare-first order, so a document with
    enough of them has no partner and drops out here.
@@ -77,13 +78,17 @@ def _bytes(array: np.ndarray) -> pa.Array:
     return pa.array([array.tobytes()], pa.binary())
 
 
-HASHED = "bucket int, chunk long, docs binary, grams binary"
+HASHED = "bucket int, chunk long, docs binary, grams binary, counts binary"
 COUNTED = "chunk long, docs binary, grams binary, found binary"
 PREFIXED = "doc_id long, n_shingles long, mark_a long, mark_b long, leads boolean, first int, prefix int, grams binary"
 
 
 def _hash_texts(size: int, buckets: int):
-    """Rows of n-grams for each hash range and one row describing the documents of each chunk."""
+    """Rows of counted n-grams for each hash range, and one row for each chunk.
+
+    The latter holds its documents and all places of the n-grams that several of
+    them share, so that a frequent n-gram is one entry of its range per chunk.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(_word_hashes)
@@ -109,16 +114,21 @@ def _hash_texts(size: int, buckets: int):
                     chunk += 1
                     docs = np.stack([ids, counts, *marks.view(np.int64), leads])
                     keys = keys[leads[who] > 0]
-                    bucket = ((keys & LOW) >> np.uint64(20)) * np.uint64(buckets) >> np.uint64(HASH_BITS - 20)
-                    order = np.argsort(bucket, kind="stable")
-                    keys, ends = keys[order], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
+                    keys = keys[np.argsort(keys & LOW)]
+                    hashes = keys & LOW
+                    runs = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+                    here = np.diff(np.append(runs, len(keys)))
+                    shared, keys, here = keys[np.repeat(here, here) > 1], keys[runs], here.astype(np.uint16)
+                    bucket = (hashes[runs] >> np.uint64(20)) * np.uint64(buckets) >> np.uint64(HASH_BITS - 20)
+                    ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
                     filled = np.flatnonzero(np.diff(ends, prepend=0))
-                    blobs = [keys[(ends[b - 1] if b else 0) : ends[b]].tobytes() for b in filled]
+                    spans = [slice(ends[b - 1] if b else 0, ends[b]) for b in filled]
                     rows = len(filled) + 1
                     yield pa.RecordBatch.from_arrays([
                         pa.array([*filled.tolist(), chunk % buckets], pa.int32()), pa.array([chunk] * rows, pa.int64()),
-                        pa.array([None] * (rows - 1) + [docs.tobytes()], pa.binary()), pa.array([*blobs, None], pa.binary()),
-                    ], ["bucket", "chunk", "docs", "grams"])
+                        pa.array([None] * (rows - 1) + [docs.tobytes()], pa.binary()),
+                        pa.array([*(keys[s].tobytes() for s in spans), shared.tobytes()], pa.binary()), pa.array([*(here[s].tobytes() for s in spans), None], pa.binary()),
+                    ], ["bucket", "chunk", "docs", "grams", "counts"])
 
     return run
 
@@ -126,7 +136,7 @@ def _hash_texts(size: int, buckets: int):
 def _count_range(rows: pa.Table) -> pa.Table:
     """Send back to each chunk the n-grams of this hash range found more than once."""
     about = rows.filter(rows["docs"].is_valid())
-    blobs = rows.filter(rows["grams"].is_valid())
+    blobs = rows.filter(rows["counts"].is_valid())
     parts = [np.frombuffer(b, np.uint64) for b in blobs["grams"].to_pylist()]
     out_grams: list[bytes | None] = []
     out_found: list[bytes | None] = []
@@ -135,9 +145,9 @@ def _count_range(rows: pa.Table) -> pa.Table:
         hashes = keys & LOW
         order = np.argsort(hashes)
         runs = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order[0]] ^ np.uint64(1)))
-        counts = np.diff(np.append(runs, len(keys)))
+        here = np.frombuffer(b"".join(blobs["counts"].to_pylist()), np.uint16).astype(np.int64)
         found = np.empty(len(keys), np.uint32)
-        found[order] = np.repeat(counts, counts)
+        found[order] = np.repeat(np.add.reduceat(here[order], runs), np.diff(np.append(runs, len(keys))))
         end = 0
         for part in parts:
             own = found[end : end + len(part)]
@@ -147,7 +157,7 @@ def _count_range(rows: pa.Table) -> pa.Table:
     return pa.table({
         "chunk": pa.concat_arrays([*blobs["chunk"].chunks, *about["chunk"].chunks]) if len(rows) else pa.array([], pa.int64()),
         "docs": pa.array([None] * len(parts) + about["docs"].to_pylist(), pa.binary()),
-        "grams": pa.array(out_grams + [None] * len(about), pa.binary()),
+        "grams": pa.array(out_grams + about["grams"].to_pylist(), pa.binary()),
         "found": pa.array(out_found + [None] * len(about), pa.binary()),
     })
 
@@ -157,8 +167,16 @@ def _take_prefixes(percent: int):
 
     def run(rows: pa.Table) -> pa.Table:
         docs = np.concatenate([np.frombuffer(b, np.int64).reshape(5, -1) for b in rows["docs"].to_pylist() if b is not None], axis=1)
-        keys = np.frombuffer(b"".join(b or b"" for b in rows["grams"].to_pylist()), np.uint64)
-        found = np.frombuffer(b"".join(b or b"" for b in rows["found"].to_pylist()), np.uint32)
+        counted = rows.filter(rows["found"].is_valid())
+        keys = np.frombuffer(b"".join(counted["grams"].to_pylist()), np.uint64)
+        found = np.frombuffer(b"".join(counted["found"].to_pylist()), np.uint32)
+        # N-grams shared within the chunk were counted through one copy; all their places take its count.
+        shared = np.frombuffer(b"".join(rows.filter(rows["found"].is_null())["grams"].to_pylist()), np.uint64)
+        order = np.argsort(keys & LOW)
+        copy = order[np.searchsorted(keys & LOW, shared & LOW, sorter=order)]
+        single = np.ones(len(keys), bool)
+        single[copy] = False
+        keys, found = np.concatenate([keys[single], shared]), np.concatenate([found[single], found[copy]])
         who = (keys >> np.uint64(HASH_BITS)).astype(np.int64)
         order = np.lexsort((keys, found, who))
         hashes = (keys & LOW)[order]
