@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks.llm.graph import components
 from ledgerworks.llm.words import WordTable, owners, text_chunks
-from ledgerworks.session import fresh_path
+from ledgerworks.session import broadcast_if_small, fresh_path
 
 HASH_BITS = 52
 LOW = np.uint64((1 << HASH_BITS) - 1)
@@ -267,14 +267,13 @@ def _blocks(rows: DataFrame, percent: int, units: int) -> DataFrame:
 
 
 def _cluster_links(members: DataFrame, percent: int, block_docs: int) -> DataFrame:
-    """Links that connect ``members(cluster, node, n_shingles, first, prefix, grams)`` within clusters.
+    """Links that connect ``members(cluster, size, node, n_shingles, first, prefix, grams)`` within clusters.
 
     A cluster larger than a block is split at random, with some anchors in
     every block to connect them. Then only documents outside its largest
     component still have open pairs; they are compared with all blocks.
     """
-    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    members = members.join(sizes, "cluster").withColumn("blocks", F.ceil(F.col("size") / block_docs).cast("int"))
+    members = members.withColumn("blocks", F.ceil(F.col("size") / block_docs).cast("int"))
     total, most = members.agg(F.count(F.lit(1)), F.max("blocks")).first()
     if not total:
         return members.select(F.col("node").alias("a"), F.col("node").alias("b"))
@@ -321,8 +320,10 @@ def ngram_groups(docs: DataFrame, size: int = 3, percent: int = 90, block_docs:
     grams = open_sets.select("node", F.posexplode(F.expr("transform(sequence(0, prefix - 1), i -> substring(grams, 8 * i + 1, 8))")).alias("i", "gram")).select("node", "gram")
     shared = grams.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     stars = grams.join(shared, "gram").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = components(stars)
-    members = open_sets.join(clusters.withColumnRenamed("component", "cluster"), "node")
+    clusters = components(stars).withColumnRenamed("component", "cluster")
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    # N-grams are dealt by document, so a large cluster's do not meet in one task.
+    members = open_sets.join(clusters.join(broadcast_if_small(sizes), "cluster"), "node")
     groups = components(_cluster_links(members, percent, block_docs))
 
     named = equal.select(*marks, "node").join(groups, "node", "left").select(*marks, F.coalesce("component", "node").alias("component_id"))
