@@ -43,8 +43,8 @@ def segment_totals_stream(lines: DataFrame) -> DataFrame:
     are named in what is digested and nulls left out, so only equal lines agree.
     """
     digest = F.sha2(F.to_json(F.struct(*LEDGER_FIELDS)), 256)
-    clean = cleaning.drop_incomplete(lines).withColumn("digest", digest).dropDuplicates(["digest"])
-    return agg.segment_totals(clean)
+    clean = cleaning.drop_incomplete(lines).select("country", "segment", "product", "sales", "profit", digest.alias("digest"))
+    return agg.segment_totals(clean.dropDuplicates(["digest"]))
 
 
 def daily_summary_stream(lines: DataFrame, decl: list[typed.StagingColumn]) -> tuple[DataFrame, DataFrame]:
