@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from ledgerworks.plans.jobs import SEGMENT_KEYS, SEGMENT_TOTALS_SCHEMA, read_partitioned_totals
 from ledgerworks.session import LISTING_CONF
+from ledgerworks.sinks.parquet import write_partitioned
 from ledgerworks.sources.ledger import file_headers, read_ledger_csv
 
 
@@ -53,3 +57,12 @@ def test_many_landed_folders_are_listed_in_few_tasks(spark):
     assert _most_tasks(spark, "landed", lambda: found.append(read_ledger_csv(spark, root))) <= 4 * spark.sparkContext.defaultParallelism
     assert sorted(int(r.id) for r in found[0].collect()) == list(range(60))
     assert spark.conf.get(LISTING_CONF, None) is None
+
+
+def test_many_folders_of_totals_are_listed_in_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="ledgerworks-folders-") + "/totals"
+    totals = spark.range(60).selectExpr("'p' AS Product", "1.00BD AS TotalSales", "1.00BD AS TotalProfit", "concat('c', id) AS Country", "'s' AS Segment")
+    write_partitioned(totals.select(*[F.col(f.name).cast(f.dataType) for f in SEGMENT_TOTALS_SCHEMA]), root, SEGMENT_KEYS, aggregated=True)
+    found = []
+    assert _most_tasks(spark, "totals", lambda: found.append(read_partitioned_totals(spark, root, SEGMENT_TOTALS_SCHEMA))) <= 4 * spark.sparkContext.defaultParallelism
+    assert found[0].select("Country").distinct().count() == 60
